@@ -67,12 +67,27 @@ def finish(sums: DataFrame, is_group) -> DataFrame:
     return with_ratios(rounded).select(*CUBE_COLUMNS)
 
 
+def cube_sums(fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """Exact (unrounded) sums of every cube key, with ``is_group``.
+
+    Exact sums are additive: the sums of a fact split in two parts add up to
+    the sums of the whole, which is what incremental merges rely on.
+    """
+    leaf = leaf_sums(fact)
+    cols = ["channel", "is_group", "price_band", "sale_date", *MEASURES]
+    return (leaf.withColumn("is_group", F.lit(False)).select(*cols)
+            .unionByName(total_sums(leaf).withColumn("is_group", F.lit(True)).select(*cols))
+            .unionByName(group_sums(leaf, groups).withColumn("is_group", F.lit(True)).select(*cols)))
+
+
+def finish_sums(sums: DataFrame) -> DataFrame:
+    """Cube rows from exact sums carrying their own ``is_group`` column."""
+    return finish(sums, F.col("is_group"))
+
+
 def build_cube(fact: DataFrame, groups: DataFrame) -> DataFrame:
     """The cube: leaf rows, TOTAL rows and one row set per reporting group."""
-    leaf = leaf_sums(fact)
-    return (finish(leaf, False)
-            .unionByName(finish(total_sums(leaf), True))
-            .unionByName(finish(group_sums(leaf, groups), True)))
+    return finish_sums(cube_sums(fact, groups))
 
 
 def company_total(fact: DataFrame) -> DataFrame:

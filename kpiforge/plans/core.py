@@ -92,3 +92,25 @@ def period_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct(F.lit("month_to_date").alias("window_name"), m_start.alias("start_date"), m_end.alias("end_date")),
         F.struct(F.lit("year_to_date").alias("window_name"), y_start.alias("start_date"), y_end.alias("end_date")))
     return latest.select(F.inline(windows))
+
+
+def resume_extract_load(spark: SparkSession, base_dir: str, batch_size: int = 2000) -> DataFrame:
+    """Load extracts incrementally in delivery order into a fresh state folder
+    and return the loaded fact (equal to a single full load)."""
+    from kpiforge.sources.incremental import ExtractLoader
+    loader = ExtractLoader(spark, new_run_dir(spark, "incremental"))
+    loader.load(common.lines(spark, base_dir), common.extracts(spark, base_dir), batch_size)
+    return loader.fact()
+
+
+def merge_extract_into_cube(spark: SparkSession, base_dir: str,
+                            cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Store the cube of lines delivered before ``cutoff`` (UTC), merge all later
+    lines into it, and return the cube rows the merge touched."""
+    from kpiforge.operators.cube_store import CubeStore
+    raw = common.lines(spark, base_dir)
+    groups = common.groups(spark, base_dir)
+    cut = F.to_timestamp(F.lit(cutoff))
+    store = CubeStore(spark, f"{new_run_dir(spark, 'cube_store')}/cube")
+    store.append(cube_ops.cube_sums(ex.fact_from_lines(raw.where(F.col("extracted_at") < cut)), groups), 0)
+    return store.merge(ex.fact_from_lines(raw.where(F.col("extracted_at") >= cut)), groups, 1)
