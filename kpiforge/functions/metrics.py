@@ -36,6 +36,24 @@ def sum_measures(measures: list[str] = MEASURES) -> list[Column]:
     return [F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures]
 
 
+# Money is summed internally as whole micro-euros (bigint): exact for values
+# with at most six decimals, and much cheaper than wide decimal buffers. A
+# bigint holds about 9.2 trillion euros per summed key; beyond that ANSI mode
+# raises an overflow error instead of wrapping.
+MICRO = 1_000_000
+EXACT_MONEY = "decimal(38,6)"
+
+
+def to_micro(c: Column) -> Column:
+    """A six-decimal money value as whole micro-euros."""
+    return (c * MICRO).cast("bigint")
+
+
+def from_micro(c: Column) -> Column:
+    """Whole micro-euros back to an exact six-decimal amount."""
+    return (c.cast("decimal(38,0)") * F.lit(0.000001).cast("decimal(7,6)")).cast(EXACT_MONEY)
+
+
 def to_cents(c: Column) -> Column:
     """Round half to even to cents."""
     return F.bround(c, 2).cast(CENTS)

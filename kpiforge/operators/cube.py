@@ -6,10 +6,11 @@ included. Group rows sum the fact lines of their members with a non-null band;
 its marketplace group and ``Marketplaces``), so Spark's ``rollup``/``cube``
 cannot express them; a membership join does.
 
-Plan shape: one partial+final aggregation of the fact to exact leaf sums
-(six decimals), whose shuffle is reused by the total and group rollups; the
-membership table is broadcast behind a size check. Money is rounded to cents
-only after summing, at every level, and ratios come from the rounded sums.
+Plan shape: each distinct line is fanned out to the keys it feeds (its
+channel, TOTAL, its groups) through a broadcast lookup of member channels
+(behind a size check), then one partial+final aggregation yields the exact
+six-decimal sums of every cube key. Money is rounded to cents only after
+summing, at every level, and ratios come from the rounded sums.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions.metrics import MEASURES, finish_measures, sum_measures, with_ratios
+from kpiforge.functions.metrics import MEASURES, MONEY, finish_measures, from_micro, sum_measures, to_micro, with_ratios
 from kpiforge.session import broadcast_if_small
 
 TOTAL = "TOTAL"
@@ -34,29 +35,53 @@ def resolve_members(groups: DataFrame) -> DataFrame:
                   .distinct())
 
 
-def leaf_sums(fact: DataFrame) -> DataFrame:
-    """Exact (unrounded) measure sums per channel, band and day."""
-    return fact.groupBy(*CUBE_KEY).agg(*sum_measures())
+def member_groups(groups: DataFrame) -> DataFrame:
+    """One row per member channel with the array of its groups, broadcast when
+    small: the lookup that fans a line out to its groups."""
+    per_channel = (resolve_members(groups).groupBy("channel")
+                   .agg(F.collect_set("group_name").alias("groups")))
+    return broadcast_if_small(per_channel)
 
 
-def _rollup(sums: DataFrame, keys: list[str]) -> DataFrame:
-    return sums.groupBy(*keys).agg(*sum_measures())
+_TARGET = "array<struct<target:string,is_group:boolean>>"
 
 
-def total_sums(leaf: DataFrame) -> DataFrame:
+def cube_targets(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each line once per cube key it feeds: its own channel (leaf) and, when
+    it has a band, TOTAL and every group it is a member of.
+
+    Lines are joined to one small row per member channel (an array of its
+    groups) and exploded, so a line is never repeated per membership before
+    the map-side partial aggregation collapses it.
+    """
+    with_groups = lines.join(member_groups(groups), "channel", "left")
+    banded = F.col("price_band").isNotNull()
+    own = F.array(F.struct(F.col("channel").alias("target"), F.lit(False).alias("is_group")))
+    total = F.when(banded, F.array(F.struct(F.lit(TOTAL).alias("target"), F.lit(True).alias("is_group")))) \
+             .otherwise(F.array().cast(_TARGET))
+    grouped = F.when(banded & F.col("groups").isNotNull(),
+                     F.transform("groups", lambda g: F.struct(g.alias("target"), F.lit(True).alias("is_group")))) \
+               .otherwise(F.array().cast(_TARGET))
+    return (with_groups.select(F.explode(F.concat(own, total, grouped)).alias("t"),
+                               "price_band", "sale_date", *MEASURES)
+                       .select(F.col("t.target").alias("channel"), F.col("t.is_group").alias("is_group"),
+                               "price_band", "sale_date", *MEASURES))
+
+
+def total_sums(fact: DataFrame) -> DataFrame:
     """Exact sums of the company total per band and day (banded lines only)."""
-    return (_rollup(leaf.where(F.col("price_band").isNotNull()), ["price_band", "sale_date"])
-            .withColumn("channel", F.lit(TOTAL)))
+    return (fact.where(F.col("price_band").isNotNull())
+                .groupBy("price_band", "sale_date").agg(*sum_measures())
+                .withColumn("channel", F.lit(TOTAL)))
 
 
-def group_sums(leaf: DataFrame, groups: DataFrame) -> DataFrame:
+def group_sums(fact: DataFrame, groups: DataFrame) -> DataFrame:
     """Exact sums per group, band and day over member channels (banded lines only)."""
     members = broadcast_if_small(resolve_members(groups))
-    return (_rollup(leaf.where(F.col("price_band").isNotNull())
-                        .join(members, "channel")
-                        .drop("channel"),
-                    ["group_name", "price_band", "sale_date"])
-            .withColumnRenamed("group_name", "channel"))
+    return (fact.where(F.col("price_band").isNotNull())
+                .join(members, "channel")
+                .groupBy("group_name", "price_band", "sale_date").agg(*sum_measures())
+                .withColumnRenamed("group_name", "channel"))
 
 
 def finish(sums: DataFrame, is_group) -> DataFrame:
@@ -70,14 +95,20 @@ def finish(sums: DataFrame, is_group) -> DataFrame:
 def cube_sums(fact: DataFrame, groups: DataFrame) -> DataFrame:
     """Exact (unrounded) sums of every cube key, with ``is_group``.
 
-    Exact sums are additive: the sums of a fact split in two parts add up to
-    the sums of the whole, which is what incremental merges rely on.
+    One aggregation over the fanned-out lines; map-side partial aggregation
+    collapses hot keys before the shuffle. Money is summed as whole
+    micro-euros and returned as exact ``decimal(38,6)``. Exact sums are
+    additive: the sums of a fact split in two parts add up to the sums of the
+    whole, which is what incremental merges rely on.
     """
-    leaf = leaf_sums(fact)
-    cols = ["channel", "is_group", "price_band", "sale_date", *MEASURES]
-    return (leaf.withColumn("is_group", F.lit(False)).select(*cols)
-            .unionByName(total_sums(leaf).withColumn("is_group", F.lit(True)).select(*cols))
-            .unionByName(group_sums(leaf, groups).withColumn("is_group", F.lit(True)).select(*cols)))
+    micro = fact.select("channel", "price_band", "sale_date",
+                        *[to_micro(F.col(m)).alias(m) if m in MONEY else F.col(m) for m in MEASURES])
+    sums = (cube_targets(micro, groups)
+            .groupBy("channel", "is_group", "price_band", "sale_date")
+            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    return sums.select("channel", "is_group", "price_band", "sale_date",
+                       *[(from_micro(F.coalesce(F.col(m), F.lit(0))) if m in MONEY
+                          else F.coalesce(F.col(m), F.lit(0))).alias(m) for m in MEASURES])
 
 
 def finish_sums(sums: DataFrame) -> DataFrame:
@@ -92,12 +123,12 @@ def build_cube(fact: DataFrame, groups: DataFrame) -> DataFrame:
 
 def company_total(fact: DataFrame) -> DataFrame:
     """Daily company KPIs per band over all channels, whatever their spelling."""
-    return finish(total_sums(leaf_sums(fact)), True).drop("channel", "is_group")
+    return finish(total_sums(fact), True).drop("channel", "is_group")
 
 
 def channel_group_rollup(fact: DataFrame, groups: DataFrame) -> DataFrame:
     """Daily KPIs per band for every reporting group (TOTAL excluded)."""
-    return (finish(group_sums(leaf_sums(fact), groups), True)
+    return (finish(group_sums(fact, groups), True)
             .withColumnRenamed("channel", "group_name").drop("is_group"))
 
 

@@ -65,45 +65,65 @@ def rejection_reason(raw_date: Column, channel: Column) -> Column:
             .when(F.instr(channel, ";") > 0, F.lit("bad_channel")))
 
 
+def typed_measure(name: str) -> Column:
+    """A measure in fact form: counts rounded half to even to whole numbers,
+    money rounded half up to six decimals (the decimal cast rounds half up
+    from the value's shortest decimal representation)."""
+    if name in COUNTS:
+        return F.bround(F.col(name), 0).cast("bigint").alias(name)
+    return F.col(name).cast(MONEY_TYPE).alias(name)
+
+
+RAW_MEASURES = ["order_count", "cogs", "item_count", "bundle_count", "net_revenue", "profit_1", "profit_2"]
+
+
 def typed_line_columns(lines: DataFrame) -> list[Column]:
-    """Fact columns from raw lines: parsed date, counts rounded half to even to
-    whole numbers, money rounded half up to six decimals."""
-    cols: list[Column] = [F.col("extract_id"), F.col("line_no"), F.col("channel"),
-                          F.col("price_band"),
-                          parsed_sale_date(F.col("sale_date")).alias("sale_date")]
-    for c in ["order_count", "cogs", "item_count", "bundle_count", "net_revenue",
-              "profit_1", "profit_2"]:
-        if c in COUNTS:
-            cols.append(F.bround(F.col(c), 0).cast("bigint").alias(c))
-        else:
-            cols.append(F.round(F.col(c), 6).cast(MONEY_TYPE).alias(c))
-    cols.append(F.col("extracted_at"))
-    return cols
+    """Fact columns computed from raw lines, in fact order."""
+    return [F.col("extract_id"), F.col("line_no"), F.col("channel"), F.col("price_band"),
+            parsed_sale_date(F.col("sale_date")).alias("sale_date"),
+            *[typed_measure(m) for m in RAW_MEASURES], F.col("extracted_at")]
 
 
 def fact_from_lines(lines: DataFrame, where: Column | None = None) -> DataFrame:
     """Valid, distinct lines as the typed fact.
 
-    ``where`` is an optional predicate over fact columns (for example a date
-    range). It is applied before the de-duplication shuffle: copies of a line
-    are identical, so filtering first keeps the result and shrinks the shuffle.
+    Copies of a line are identical, so they are removed with a distinct over
+    the line's raw values and parsed date, before the money is converted to
+    decimals: the shuffle carries plain doubles, and each distinct line is
+    converted once. ``where`` is an optional predicate over the line key,
+    ``channel``, ``price_band``, ``sale_date`` (parsed) or ``extracted_at``,
+    applied before the de-duplication shuffle, which it shrinks.
     """
-    typed = (lines
+    valid = (lines
              .where(rejection_reason(F.col("sale_date"), F.col("channel")).isNull())
-             .select(*typed_line_columns(lines)))
+             .select("extract_id", "line_no", "channel", "price_band",
+                     parsed_sale_date(F.col("sale_date")).alias("sale_date"),
+                     *RAW_MEASURES, "extracted_at"))
     if where is not None:
-        typed = typed.where(where)
-    return typed.dropDuplicates(LINE_KEY).select(*FACT_COLUMNS)
+        valid = valid.where(where)
+    return distinct_lines(valid).select(
+        "extract_id", "line_no", "channel", "price_band", "sale_date",
+        *[typed_measure(m) for m in RAW_MEASURES], "extracted_at")
+
+
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """One row per (extract_id, line_no).
+
+    Copies of a line are identical in every column, so a distinct over the
+    row keeps exactly one row per line. It runs as a hash aggregation with a
+    map-side partial step, so a line repeated many times is collapsed in each
+    task before anything is shuffled.
+    """
+    return rows.distinct()
 
 
 def rejected_from_lines(lines: DataFrame) -> DataFrame:
     """Distinct invalid lines with the reason they were set aside."""
     reason = rejection_reason(F.col("sale_date"), F.col("channel"))
-    return (lines
-            .select("extract_id", "line_no", reason.alias("reason"), "channel",
-                    F.col("sale_date").alias("raw_sale_date"), "extracted_at")
-            .where(F.col("reason").isNotNull())
-            .dropDuplicates(LINE_KEY))
+    return distinct_lines(
+        lines.select("extract_id", "line_no", reason.alias("reason"), "channel",
+                     F.col("sale_date").alias("raw_sale_date"), "extracted_at")
+             .where(F.col("reason").isNotNull()))
 
 
 def sale_month(col: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kpiforge.functions.metrics import MEASURES, sum_measures
-from kpiforge.operators.cube import TOTAL, resolve_members
+from kpiforge.operators.cube import cube_targets
 from kpiforge.operators.cube_store import CubeStore
 from kpiforge.operators.scorecard import month_to_date_scorecard
 from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, FACT_COLUMNS, LINE_KEY, rejection_reason,
@@ -80,31 +80,6 @@ def read_stream_fact(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/fact").select(*FACT_COLUMNS)
 
 
-def cube_targets(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each line once per cube key it feeds: its own channel (leaf), and, when
-    banded, TOTAL and every group it is a member of.
-
-    The memberships are turned into one small row per channel (array of
-    groups) and joined to the stream, so a line is never repeated per group
-    before it is counted.
-    """
-    per_channel = (resolve_members(groups).groupBy("channel")
-                   .agg(F.collect_set("group_name").alias("groups")))
-    with_groups = lines.join(F.broadcast(per_channel), "channel", "left")
-    banded = F.col("price_band").isNotNull()
-    groups_of_line = F.when(banded, F.coalesce(F.col("groups"), F.array().cast("array<string>")))
-    targets = F.concat(
-        F.array(F.struct(F.col("channel").alias("target"), F.lit(False).alias("is_group"))),
-        F.when(banded, F.array(F.struct(F.lit(TOTAL).alias("target"), F.lit(True).alias("is_group"))))
-         .otherwise(F.array().cast("array<struct<target:string,is_group:boolean>>")),
-        F.coalesce(F.transform(groups_of_line,
-                               lambda g: F.struct(g.alias("target"), F.lit(True).alias("is_group"))),
-                   F.array().cast("array<struct<target:string,is_group:boolean>>")))
-    return (with_groups.select(F.explode(targets).alias("t"), "price_band", "sale_date", *MEASURES)
-                       .select(F.col("t.target").alias("channel"), F.col("t.is_group").alias("is_group"),
-                               "price_band", "sale_date", *MEASURES))
-
-
 def start_cube_stream(spark: SparkSession, source_dir: str, groups: DataFrame, out_dir: str,
                       files_per_batch: int = 1, with_scorecard: bool = False) -> StreamingQuery:
     """Keep the cube current from streaming lines.
