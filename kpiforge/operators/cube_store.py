@@ -39,7 +39,7 @@ class CubeStore:
         """Append new exact sums of some keys as ``version``."""
         (_typed(sums).withColumn("version", F.lit(version).cast("bigint"))
                      .withColumn("sale_month", sale_month(F.col("sale_date")))
-                     .repartitionByRange("sale_month")
+                     .repartition("sale_month")
                      .write.mode("append").partitionBy("sale_month").parquet(self.path))
 
     def exists(self) -> bool:

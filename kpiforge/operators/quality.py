@@ -109,25 +109,37 @@ def group_member_check(groups: DataFrame, channels: DataFrame) -> DataFrame:
 
 def rollup_consistency(cube: DataFrame, groups: DataFrame) -> DataFrame:
     """Per group row channel (TOTAL and groups) and month: the group's own net
-    revenue against the sum of its distinct members' banded leaf rows."""
+    revenue against the sum of its distinct members' banded leaf rows.
+
+    One pass over the cube sums net revenue per channel and month into group
+    totals and banded leaf totals; the leaf totals are then fanned out to
+    TOTAL and the member's groups and compared.
+    """
     month = F.trunc("sale_date", "month").alias("month")
-    group_rev = (cube.where(F.col("is_group"))
-                     .groupBy("channel", month)
-                     .agg(F.sum("net_revenue").alias("group_revenue")))
-    leaves = cube.where(~F.col("is_group") & F.col("price_band").isNotNull())
-    leaf_month = leaves.groupBy("channel", month).agg(F.sum("net_revenue").alias("rev"))
-    members = broadcast_if_small(resolve_members(groups))
-    by_group = (leaf_month.join(members, "channel")
-                          .groupBy(F.col("group_name").alias("channel"), "month")
-                          .agg(F.sum("rev").alias("member_revenue")))
-    by_total = (leaf_month.groupBy("month").agg(F.sum("rev").alias("member_revenue"))
-                          .withColumn("channel", F.lit(TOTAL)))
-    member_rev = by_group.unionByName(by_total)
-    joined = group_rev.join(member_rev, ["channel", "month"], "left")
+    banded_leaf = ~F.col("is_group") & F.col("price_band").isNotNull()
+    monthly = (cube.where(F.col("is_group") | banded_leaf)
+                   .groupBy("channel", "is_group", month)
+                   .agg(F.sum("net_revenue").alias("rev")))
+    members = broadcast_if_small(resolve_members(groups).groupBy("channel")
+                                 .agg(F.collect_set("group_name").alias("groups")))
+    leaf_targets = (monthly.where(~F.col("is_group"))
+                           .join(members, "channel", "left")
+                           .select(F.explode(F.concat(F.array(F.lit(TOTAL)),
+                                                      F.coalesce("groups", F.array().cast("array<string>"))))
+                                    .alias("channel"), "month", F.lit(None).cast("decimal(28,2)").alias("group_rev"),
+                                   F.col("rev").alias("member_rev")))
+    group_rows = (monthly.where(F.col("is_group"))
+                         .select("channel", "month", F.col("rev").alias("group_rev"),
+                                 F.lit(None).cast("decimal(28,2)").alias("member_rev")))
+    both = (group_rows.unionByName(leaf_targets)
+                      .groupBy("channel", "month")
+                      .agg(F.sum("group_rev").alias("group_revenue"), F.sum("member_rev").alias("member_revenue"),
+                           F.max(F.col("group_rev").isNotNull()).alias("_has_group")))
     g = to_cents(F.col("group_revenue"))
     m = to_cents(F.coalesce(F.col("member_revenue"), F.lit(0)))
-    return joined.select("channel", "month", g.alias("group_revenue"), m.alias("member_revenue"),
-                         (g - m).cast("decimal(18,2)").alias("difference"))
+    return both.where("_has_group").select("channel", "month", g.alias("group_revenue"),
+                                            m.alias("member_revenue"),
+                                            (g - m).cast("decimal(18,2)").alias("difference"))
 
 
 def late_correction_impact(fact: DataFrame) -> DataFrame:

@@ -86,5 +86,10 @@ def latest_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_sale_date(spark: SparkSession, base_dir: str) -> Column:
-    """The latest sale day as a scalar subquery Column, evaluated once per query."""
-    return latest_frame(spark, base_dir).scalar()
+    """The latest sale day as a date literal.
+
+    It is one aggregate value, computed once; as a literal it folds into the
+    report windows, so date predicates stay constants that prune scans and
+    are not re-evaluated as a subquery at every use.
+    """
+    return F.lit(latest_frame(spark, base_dir).first()["latest_date"])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiforge.sources.extract import (FACT_COLUMNS, fact_from_lines, rejected_from_lines, sale_month)
+from kpiforge.sources.extract import FACT_COLUMNS, fact_from_lines, rejected_from_lines, write_fact
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("extract_id", T.LongType()),
@@ -104,10 +104,7 @@ class ExtractLoader:
             if planned.limit(1).count() == 0:
                 break
             part = lines.join(F.broadcast(planned), "extract_id", "left_semi")
-            (fact_from_lines(part).withColumn("sale_month", sale_month(F.col("sale_date")))
-                                  .repartitionByRange("sale_month", "extract_id", "line_no")
-                                  .write.partitionBy("sale_month")
-                                  .parquet(f"{self.state_dir}/fact/attempt={batch}"))
+            write_fact(fact_from_lines(part), f"{self.state_dir}/fact/attempt={batch}")
             rejected_from_lines(part).write.parquet(f"{self.state_dir}/quarantine/attempt={batch}")
             if before_commit is not None:
                 before_commit(batch)

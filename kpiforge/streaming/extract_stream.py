@@ -101,7 +101,7 @@ def start_cube_stream(spark: SparkSession, source_dir: str, groups: DataFrame, o
         store.append(batch, batch_id)
         if with_scorecard:
             cube = store.current()
-            latest = cube.agg(F.max("sale_date")).scalar()
+            latest = F.lit(cube.agg(F.max("sale_date")).first()[0])
             (month_to_date_scorecard(cube, latest).coalesce(1)
                 .write.mode("append").parquet(f"{out_dir}/scorecard/batch={batch_id}"))
 
@@ -119,5 +119,5 @@ def read_stream_scorecard(spark: SparkSession, out_dir: str) -> DataFrame:
     """The scorecard of the latest completed batch (a batch replayed after a
     restart writes identical rows again, hence the distinct)."""
     snaps = spark.read.parquet(f"{out_dir}/scorecard")
-    last = snaps.agg(F.max("batch")).scalar()
+    last = snaps.agg(F.max("batch")).first()[0]
     return snaps.where(F.col("batch") == last).drop("batch").distinct()
