@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import MEASURES
 from kpiforge.operators.cube import CUBE_KEY, cube_sums, finish_sums
-from kpiforge.sources.extract import sale_month
+from kpiforge.sources.extract import write_by_month
 
 EXACT_TYPE = "decimal(38,6)"
 SUM_COLUMNS = ["channel", "is_group", "price_band", "sale_date", *MEASURES]
@@ -37,10 +37,8 @@ class CubeStore:
 
     def append(self, sums: DataFrame, version: int) -> None:
         """Append new exact sums of some keys as ``version``."""
-        (_typed(sums).withColumn("version", F.lit(version).cast("bigint"))
-                     .withColumn("sale_month", sale_month(F.col("sale_date")))
-                     .repartition("sale_month")
-                     .write.mode("append").partitionBy("sale_month").parquet(self.path))
+        write_by_month(_typed(sums).withColumn("version", F.lit(version).cast("bigint")),
+                       self.path, mode="append")
 
     def exists(self) -> bool:
         p = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

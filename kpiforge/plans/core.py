@@ -29,7 +29,7 @@ def build_sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the daily KPI cube, store it partitioned by sale month, return it."""
     out = new_run_dir(spark, "cube")
     cube = common.cube(spark, base_dir)
-    ex.write_fact_like(cube, f"{out}/cube")
+    ex.write_by_month(cube, f"{out}/cube")
     return spark.read.parquet(f"{out}/cube").select(*cube_ops.CUBE_COLUMNS)
 
 

@@ -131,26 +131,20 @@ def sale_month(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM")
 
 
-def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists",
-               files_per_month: int = 4) -> None:
-    """Write the fact as Parquet partitioned by sale month.
-
-    Rows are hash-partitioned on (month, a hash bucket of the line key), so
-    each month is spread over ``files_per_month`` tasks: a large month is
-    split, and no task writes a small file for every month. Unlike range
-    partitioning this needs no sampling pass over the input.
-    """
-    bucket = F.pmod(F.xxhash64("extract_id", "line_no"), F.lit(files_per_month))
-    (fact.withColumn("sale_month", sale_month(F.col("sale_date")))
-         .repartition("sale_month", bucket)
-         .write.mode(mode).partitionBy("sale_month").parquet(path))
+def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the fact as Parquet partitioned by sale month."""
+    write_by_month(fact, path, mode)
+
 
+def write_by_month(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a table with a ``sale_date`` column partitioned by sale month.
 
-def write_fact_like(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write an aggregated table with a ``sale_date`` column (one task per month)
-    partitioned by sale month."""
+    The rebalance hint lets adaptive execution size the write tasks: small
+    months are coalesced into few files, and a very large month is split over
+    several tasks instead of landing in one.
+    """
     (df.withColumn("sale_month", sale_month(F.col("sale_date")))
-       .repartition("sale_month")
+       .hint("rebalance", "sale_month")
        .write.mode(mode).partitionBy("sale_month").parquet(path))
 
 
