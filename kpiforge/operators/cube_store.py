@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import MEASURES
 from kpiforge.operators.cube import CUBE_KEY, cube_sums, finish_sums
-from kpiforge.sources.extract import write_by_month
+from kpiforge.sources.extract import read_by_month, write_by_month
 
 EXACT_TYPE = "decimal(38,6)"
 SUM_COLUMNS = ["channel", "is_group", "price_band", "sale_date", *MEASURES]
@@ -44,30 +44,41 @@ class CubeStore:
         p = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
 
-    def exact(self) -> DataFrame:
-        """Current exact sums: the latest version of every key."""
+    def _log(self, start=None, end=None) -> DataFrame:
+        return read_by_month(self.spark, self.path, start, end)
+
+    def latest_day(self):
+        """The latest sale day in the store (reads only the newest month)."""
         log = self.spark.read.parquet(self.path)
+        newest = log.agg(F.max("sale_month")).first()[0]
+        return log.where(F.col("sale_month") == newest).agg(F.max("sale_date")).first()[0]
+
+    def exact(self, start=None, end=None) -> DataFrame:
+        """Current exact sums: the latest version of every key, optionally only
+        of the days ``start``..``end`` (only those months are read)."""
+        log = self._log(start, end)
         latest = (log.groupBy(*CUBE_KEY)
                      .agg(F.max_by(F.struct(*[c for c in SUM_COLUMNS if c not in CUBE_KEY]),
                                    F.col("version")).alias("s")))
         return latest.select(*CUBE_KEY, "s.*").select(*SUM_COLUMNS)
 
-    def current(self) -> DataFrame:
-        """The current cube."""
-        return finish_sums(self.exact())
+    def current(self, start=None, end=None) -> DataFrame:
+        """The current cube, optionally only of the days ``start``..``end``."""
+        return finish_sums(self.exact(start, end))
 
     def merge(self, new_fact: DataFrame, groups: DataFrame, version: int) -> DataFrame:
         """Merge new fact lines: add their sums to the stored sums of the keys
         they touch, insert keys new to the cube, append the result as
-        ``version`` and return the touched cube rows."""
+        ``version`` and return the touched cube rows. Only the stored months
+        between the new lines' first and last sale day are read."""
         delta = cube_sums(new_fact, groups)
         touched = delta.select(*CUBE_KEY).distinct()
-        old = self.exact()
+        span = new_fact.agg(F.min("sale_date"), F.max("sale_date")).first()
+        old = self.exact(span[0], span[1]) if span[0] is not None else self.exact()
         cond = [old[k].eqNullSafe(touched[k]) for k in CUBE_KEY]
         old_touched = old.join(touched, cond, "left_semi")
         merged = (_typed(delta).unionByName(_typed(old_touched))
                   .groupBy("channel", "is_group", "price_band", "sale_date")
                   .agg(*[F.sum(m).alias(m) for m in MEASURES]))
         self.append(merged, version)
-        return finish_sums(self.spark.read.parquet(self.path)
-                           .where(F.col("version") == version).select(*SUM_COLUMNS))
+        return finish_sums(self._log().where(F.col("version") == version).select(*SUM_COLUMNS))

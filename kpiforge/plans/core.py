@@ -30,7 +30,7 @@ def build_sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "cube")
     cube = common.cube(spark, base_dir)
     ex.write_by_month(cube, f"{out}/cube")
-    return spark.read.parquet(f"{out}/cube").select(*cube_ops.CUBE_COLUMNS)
+    return ex.read_by_month(spark, f"{out}/cube").select(*cube_ops.CUBE_COLUMNS)
 
 
 def company_total(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -148,6 +148,21 @@ def write_by_month(df: DataFrame, path: str, mode: str = "errorifexists") -> Non
        .write.mode(mode).partitionBy("sale_month").parquet(path))
 
 
+def read_by_month(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Read a table written by :func:`write_by_month`, optionally only the rows
+    of ``start``..``end`` (dates or ISO text, both inclusive).
+
+    The range is also stated on the ``sale_month`` partition column, so only
+    the folders of the months in range are listed and read.
+    """
+    df = spark.read.parquet(path)
+    if start is not None:
+        lo, hi = str(start)[:10], str(end)[:10]
+        df = df.where(F.col("sale_month").between(lo[:7], hi[:7])
+                      & F.col("sale_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    return df.drop("sale_month")
+
+
 def write_rejected(rejected: DataFrame, path: str, mode: str = "errorifexists") -> None:
     rejected.write.mode(mode).parquet(path)
 

@@ -17,6 +17,8 @@ the same version.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -100,9 +102,10 @@ def start_cube_stream(spark: SparkSession, source_dir: str, groups: DataFrame, o
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store.append(batch, batch_id)
         if with_scorecard:
-            cube = store.current()
-            latest = F.lit(cube.agg(F.max("sale_date")).first()[0])
-            (month_to_date_scorecard(cube, latest).coalesce(1)
+            day = store.latest_day()
+            first = dt.date(day.year - 1, day.month, 1)
+            cube = store.current(first, day)
+            (month_to_date_scorecard(cube, F.lit(day)).coalesce(1)
                 .write.mode("append").parquet(f"{out_dir}/scorecard/batch={batch_id}"))
 
     return (sums.writeStream.outputMode("update")

@@ -33,3 +33,16 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan(core.latest_sale_date(spark, small_dir))
     read_schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "net_revenue" not in read_schema and "sale_date" in read_schema
+
+
+def test_stored_cube_reads_only_months_in_range(spark, small_dir, tmp_path):
+    from kpiforge.sources.extract import read_by_month, write_by_month
+    path = str(tmp_path / "cube")
+    write_by_month(common.cube(spark, small_dir), path)
+    part = read_by_month(spark, path, "2023-02-10", "2023-03-05")
+    text = plan(part)
+    assert "PartitionFilters: [isnotnull(sale_month" in text
+    days = {r.sale_date.isoformat() for r in part.select("sale_date").distinct().collect()}
+    assert days and min(days) >= "2023-02-10" and max(days) <= "2023-03-05"
+    full = spark.read.parquet(path)
+    assert part.count() == full.where("sale_date between '2023-02-10' and '2023-03-05'").count()
