@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.metrics import to_cents
 
 
 def share_pct(part: Column, whole: Column) -> Column:

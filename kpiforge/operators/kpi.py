@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions.metrics import MEASURES, finish_measures, margin_pct, sum_measures, to_cents, with_ratios
+from kpiforge.functions.metrics import finish_measures, margin_pct, sum_measures, to_cents, with_ratios
 from kpiforge.functions.periods import bucket, iso_weekday
 
 
@@ -44,5 +44,3 @@ def kpi_by_weekday(kpi_day: DataFrame) -> DataFrame:
                        margin_pct(to_cents(F.col("net_revenue")), to_cents(F.col("cogs")))
                        .alias("margin_pct"))
 
-
-__all__ = ["kpi_by_grain", "kpi_by_price_band", "kpi_by_weekday", "MEASURES"]

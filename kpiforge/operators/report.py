@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.metrics import MEASURES, finish_measures, metric_column, sum_measures, with_ratios
+from kpiforge.functions.metrics import finish_measures, metric_column, sum_measures, with_ratios
 from kpiforge.functions.periods import as_date, bucket, prior_window
 
 Windows = dict[str, tuple[Column, Column]]
@@ -123,6 +123,3 @@ def multi_series_report(cube: DataFrame, channels: Sequence[str], bands: Sequenc
                           else F.lit(0)))
     return number_rows(rep, ["_ch", "_band"], "bucket").drop("_ch", "_band")
 
-
-__all__ = ["cube_slice", "windows_for", "tag_periods", "report_frame", "kpi_report",
-           "multi_series_report", "number_rows", "position_in", "MEASURES"]

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import COUNTS, MONEY, metric_column
-from kpiforge.functions.periods import as_date
 
 
 def bucket_offset(bucket_col: Column, window_start: Column, grain: str) -> Column:
@@ -131,6 +130,3 @@ def same_scale(metric1: str, metric2: str | None) -> bool:
     m2 = metric2 or metric1
     return (metric1 in MONEY and m2 in MONEY) or (metric1 in COUNTS and m2 in COUNTS)
 
-
-__all__ = ["align_periods", "pair_series", "long_series", "value_range", "percent_change",
-           "dense_number", "bucket_offset", "same_scale", "as_date"]

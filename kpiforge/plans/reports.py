@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.formatting import count_text, metric_text, two_decimals
-from kpiforge.functions.metrics import CENTS, MEASURES, metric_column, to_cents
+from kpiforge.functions.formatting import metric_text
+from kpiforge.functions.metrics import metric_column
 from kpiforge.functions.periods import as_date, board_prior_window, period_label, prior_window
 from kpiforge.operators import board as board_ops
 from kpiforge.operators import report as rep
@@ -262,5 +262,3 @@ def period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("grain", "bucket", period_label(F.col("bucket"), F.col("grain")).alias("label"),
                       F.row_number().over(w).cast("int").alias("sort_key"))
 
-
-__all__ = ["CENTS", "MEASURES", "count_text", "two_decimals", "to_cents"]

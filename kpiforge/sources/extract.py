@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiforge.functions.metrics import COUNTS, MONEY
+from kpiforge.functions.metrics import COUNTS
 from kpiforge.sources.tables import conform, read_table
 
 # Declared schema of the raw extract lines.

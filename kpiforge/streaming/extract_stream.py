@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiforge.functions.metrics import MEASURES, sum_measures
+from kpiforge.functions.metrics import sum_measures
 from kpiforge.operators.cube import cube_targets
 from kpiforge.operators.cube_store import CubeStore
 from kpiforge.operators.scorecard import month_to_date_scorecard
