@@ -125,6 +125,18 @@ def value_range(values: DataFrame, value_col: str = "value") -> DataFrame:
                       (F.col("hi") * 1.1).alias("high"))
 
 
+def report_value_range(frame: DataFrame, metric1: str, metric2: str | None = None) -> DataFrame:
+    """Shared axis range over every value of one or two metrics of a report
+    frame. Two metrics share an axis only when both are money totals or both
+    are counts; otherwise low and high are null."""
+    metrics = list(dict.fromkeys(m for m in (metric1, metric2) if m))
+    values = frame.select(F.explode(F.array(*[metric_column(m).cast("double") for m in metrics])).alias("value"))
+    out = value_range(values)
+    if same_scale(metric1, metric2):
+        return out
+    return out.select(F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high"))
+
+
 def same_scale(metric1: str, metric2: str | None) -> bool:
     """Whether two metrics share an axis: both money totals or both counts."""
     m2 = metric2 or metric1

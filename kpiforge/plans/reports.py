@@ -228,10 +228,9 @@ def diff_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def series_value_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shared axis range over monthly revenue and profit after fees of TOTAL and
     Marketplaces in 2024."""
-    chans, metrics = ["TOTAL", "Marketplaces"], ["net_revenue", "profit_2"]
+    chans = ["TOTAL", "Marketplaces"]
     frame, _ = _series_frame(spark, base_dir, chans, "2024-01-01", "2024-12-31", None, "month")
-    values = frame.select(F.explode(F.array(*[F.col(m).cast("double") for m in metrics])).alias("value"))
-    return ser.value_range(values)
+    return ser.report_value_range(frame, "net_revenue", "profit_2")
 
 
 def mtd_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
