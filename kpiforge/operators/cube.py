@@ -134,13 +134,12 @@ def channel_group_rollup(fact: DataFrame, groups: DataFrame) -> DataFrame:
 
 def dimension_values(cube: DataFrame) -> DataFrame:
     """Channel names (leaves, groups, TOTAL) and non-null bands a report can ask for,
-    numbered per dimension in binary code-point order."""
+    numbered per dimension in binary code-point order (one pass over the cube)."""
     from pyspark.sql import Window
-    values = (cube.select(F.lit("channel").alias("dimension"), F.col("channel").alias("value"))
-              .unionByName(cube.where(F.col("price_band").isNotNull())
-                           .select(F.lit("price_band").alias("dimension"),
-                                   F.col("price_band").alias("value")))
-              .distinct())
+    pairs = F.array(F.struct(F.lit("channel").alias("dimension"), F.col("channel").alias("value")),
+                    F.struct(F.lit("price_band").alias("dimension"), F.col("price_band").alias("value")))
+    values = (cube.select(F.explode(pairs).alias("p")).select("p.*")
+                  .where(F.col("value").isNotNull()).distinct())
     w = Window.partitionBy("dimension").orderBy("value")
     return values.withColumn("position", F.row_number().over(w).cast("int"))
 

@@ -29,22 +29,25 @@ def band_mix(kpi_band: DataFrame) -> DataFrame:
 def channel_share(kpi_month: DataFrame) -> DataFrame:
     """Each leaf channel's share of the company's monthly net revenue.
 
-    The month totals are one small aggregate joined back, so no window has to
-    gather a whole month's rows in one task.
+    A window per month (one row per selling channel) gives the month total in
+    the same pass, without reading the rollup twice.
     """
     leaves = kpi_month.where(~F.col("is_group")).select("channel", "month", "net_revenue")
-    totals = leaves.groupBy("month").agg(F.sum("net_revenue").alias("_whole"))
-    return (leaves.join(totals, "month")
-                  .select("channel", "month", "net_revenue",
-                          share_pct(F.col("net_revenue"), F.col("_whole")).alias("share_pct")))
+    whole = F.sum("net_revenue").over(Window.partitionBy("month"))
+    return leaves.select("channel", "month", "net_revenue",
+                         share_pct(F.col("net_revenue"), whole).alias("share_pct"))
 
 
 def monthly_yoy(kpi_month: DataFrame) -> DataFrame:
-    """Each channel's monthly net revenue against the same month a year earlier."""
-    cur = kpi_month.select("channel", "month", "net_revenue")
-    prior = kpi_month.select("channel", F.add_months("month", 12).alias("month"),
-                             F.col("net_revenue").alias("prior_net_revenue"))
-    out = cur.join(prior, ["channel", "month"], "left")
+    """Each channel's monthly net revenue against the same month a year earlier.
+
+    A window per channel ordered by month number picks the row exactly twelve
+    months back (null when that month has no row), in one pass.
+    """
+    month_no = F.year("month") * 12 + F.month("month")
+    year_back = Window.partitionBy("channel").orderBy(month_no).rangeBetween(-12, -12)
+    out = kpi_month.select("channel", "month", "net_revenue",
+                           F.max("net_revenue").over(year_back).alias("prior_net_revenue"))
     return out.select("channel", "month", "net_revenue", "prior_net_revenue",
                       F.try_divide((F.col("net_revenue") - F.col("prior_net_revenue")) * 100,
                                    F.col("prior_net_revenue")).cast("double").alias("yoy_pct"))

@@ -61,15 +61,21 @@ def derived_field_mismatch(valid_lines: DataFrame) -> DataFrame:
                        .where(F.size("bad_fields") > 0))
 
 
-def delivery_audit(extracts: DataFrame, raw_lines: DataFrame, valid_fact: DataFrame) -> DataFrame:
+def delivery_audit(extracts: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Per delivered file: distinct lines received, repeated copies, completeness
-    against the declared count, and the largest delivery lag of a valid line."""
+    against the declared count, and the largest delivery lag of a valid line.
+
+    One pass over the raw lines gives, per extract, the distinct line count,
+    the row count and the oldest valid sale day.
+    """
+    from kpiforge.sources.extract import parsed_sale_date, rejection_reason
+    valid_day = F.when(rejection_reason(F.col("sale_date"), F.col("channel")).isNull(),
+                       parsed_sale_date(F.col("sale_date")))
     received = (raw_lines.groupBy("extract_id")
                          .agg(F.countDistinct("line_no").alias("received_lines"),
-                              F.count(F.lit(1)).alias("_rows")))
-    latest_sale = valid_fact.groupBy("extract_id").agg(F.min("sale_date").alias("_oldest_sale"))
-    out = (extracts.join(received, "extract_id", "left")
-                   .join(latest_sale, "extract_id", "left"))
+                              F.count(F.lit(1)).alias("_rows"),
+                              F.min(valid_day).alias("_oldest_sale")))
+    out = extracts.join(received, "extract_id", "left")
     received_lines = F.coalesce(F.col("received_lines"), F.lit(0)).cast("bigint")
     return out.select(
         "extract_id", "feed", "delivered_at", "declared_rows",
@@ -112,8 +118,8 @@ def rollup_consistency(cube: DataFrame, groups: DataFrame) -> DataFrame:
     revenue against the sum of its distinct members' banded leaf rows.
 
     One pass over the cube sums net revenue per channel and month into group
-    totals and banded leaf totals; the leaf totals are then fanned out to
-    TOTAL and the member's groups and compared.
+    totals and banded leaf totals; each leaf total is fanned out to TOTAL and
+    its groups, and one grouping puts every group next to its members' sum.
     """
     month = F.trunc("sale_date", "month").alias("month")
     banded_leaf = ~F.col("is_group") & F.col("price_band").isNotNull()
@@ -122,19 +128,17 @@ def rollup_consistency(cube: DataFrame, groups: DataFrame) -> DataFrame:
                    .agg(F.sum("net_revenue").alias("rev")))
     members = broadcast_if_small(resolve_members(groups).groupBy("channel")
                                  .agg(F.collect_set("group_name").alias("groups")))
-    leaf_targets = (monthly.where(~F.col("is_group"))
-                           .join(members, "channel", "left")
-                           .select(F.explode(F.concat(F.array(F.lit(TOTAL)),
-                                                      F.coalesce("groups", F.array().cast("array<string>"))))
-                                    .alias("channel"), "month", F.lit(None).cast("decimal(28,2)").alias("group_rev"),
-                                   F.col("rev").alias("member_rev")))
-    group_rows = (monthly.where(F.col("is_group"))
-                         .select("channel", "month", F.col("rev").alias("group_rev"),
-                                 F.lit(None).cast("decimal(28,2)").alias("member_rev")))
-    both = (group_rows.unionByName(leaf_targets)
-                      .groupBy("channel", "month")
-                      .agg(F.sum("group_rev").alias("group_revenue"), F.sum("member_rev").alias("member_revenue"),
-                           F.max(F.col("group_rev").isNotNull()).alias("_has_group")))
+    joined = monthly.join(members, "channel", "left")
+    as_group = F.array(F.struct(F.col("channel").alias("target"), F.col("rev").alias("group_rev"),
+                                F.lit(None).cast("decimal(28,2)").alias("member_rev")))
+    as_member = F.transform(F.concat(F.array(F.lit(TOTAL)), F.coalesce("groups", F.array().cast("array<string>"))),
+                            lambda t: F.struct(t.alias("target"), F.lit(None).cast("decimal(28,2)").alias("group_rev"),
+                                               F.col("rev").alias("member_rev")))
+    rows = joined.select("month", F.explode(F.when(F.col("is_group"), as_group).otherwise(as_member)).alias("r"))
+    both = (rows.select(F.col("r.target").alias("channel"), "month", "r.group_rev", "r.member_rev")
+                .groupBy("channel", "month")
+                .agg(F.sum("group_rev").alias("group_revenue"), F.sum("member_rev").alias("member_revenue"),
+                     F.max(F.col("group_rev").isNotNull()).alias("_has_group")))
     g = to_cents(F.col("group_revenue"))
     m = to_cents(F.coalesce(F.col("member_revenue"), F.lit(0)))
     return both.where("_has_group").select("channel", "month", g.alias("group_revenue"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import finish_measures, metric_column, sum_measures, with_ratios
 from kpiforge.functions.periods import as_date, bucket, prior_window
+from kpiforge.session import checkpointed
 
 Windows = dict[str, tuple[Column, Column]]
 
@@ -100,8 +101,10 @@ def number_rows(df: DataFrame, series_keys: list[str], order_col: str, name: str
 
     Rows are numbered within each series by a window partitioned by series;
     each series' offset comes from a prefix sum over the small table of series
-    sizes (one row per series), joined back by broadcast.
+    sizes (one row per series), joined back by broadcast. ``df`` (report-sized)
+    is checkpointed first, since it is read twice.
     """
+    df = checkpointed(df)
     w_in = Window.partitionBy(*series_keys).orderBy(order_col)
     local = df.withColumn("_n", F.row_number().over(w_in))
     sizes = df.groupBy(*series_keys).agg(F.count(F.lit(1)).alias("_size"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import COUNTS, MONEY, metric_column
+from kpiforge.session import checkpointed
 
 
 def bucket_offset(bucket_col: Column, window_start: Column, grain: str) -> Column:
@@ -42,8 +43,9 @@ def align_periods(frame: DataFrame, value: Column, keys: list[str], starts: dict
 
     ``frame`` has ``period`` and ``bucket`` plus ``keys`` naming a series;
     ``starts`` gives each period's window start. Returns one row per current
-    point: keys, bucket, the alignment column (``offset`` or ``position``),
-    ``cur_value`` and ``prior_value``.
+    point: keys, bucket, the alignment column (``align_key``), ``cur_value``
+    and ``prior_value``. Both periods are read in one pass and paired by a
+    grouping on (keys, alignment), not by a self-join.
     """
     pts = frame.select(*keys, "period", "bucket", value.alias("value"))
     if align == "offset":
@@ -54,11 +56,22 @@ def align_periods(frame: DataFrame, value: Column, keys: list[str], starts: dict
         pts = pts.withColumn("align_key", F.row_number().over(w).cast("int"))
     else:
         raise ValueError("align must be 'offset' or 'position'")
-    cur = pts.where(F.col("period") == "current").select(
-        *keys, "bucket", "align_key", F.col("value").alias("cur_value"))
-    prior = pts.where(F.col("period") == "prior").select(
-        *keys, "align_key", F.col("value").alias("prior_value"))
-    return cur.join(prior, [*keys, "align_key"], "left")
+    return pair_by_key(pts, keys, "align_key", "period", "current", "prior", "cur_value", "prior_value")
+
+
+def pair_by_key(points: DataFrame, keys: list[str], pair_key: str, side_col: str, left: str, right: str,
+                left_name: str, right_name: str) -> DataFrame:
+    """Pair ``left`` and ``right`` points (told apart by ``side_col``) sharing
+    ``keys`` and ``pair_key`` with one grouping; rows without a left point are
+    dropped, a missing right point gives null. Null-safe on the keys."""
+    is_left = F.col(side_col) == left
+    is_right = F.col(side_col) == right
+    paired = (points.groupBy(*keys, pair_key)
+                    .agg(F.max(F.when(is_left, F.col("bucket"))).alias("bucket"),
+                         F.max(F.when(is_left, F.lit(True))).alias("_has_left"),
+                         F.max(F.when(is_left, F.col("value"))).alias(left_name),
+                         F.max(F.when(is_right, F.col("value"))).alias(right_name)))
+    return paired.where(F.col("_has_left")).drop("_has_left")
 
 
 def pair_series(frame: DataFrame, value: Column, dim: str, first: str, second: str,
@@ -66,20 +79,25 @@ def pair_series(frame: DataFrame, value: Column, dim: str, first: str, second: s
     """Pair the first series (``dim == first``) with the second on ``bucket``.
 
     One row per bucket of the first series; ``second_value`` is null where the
-    second series has no point.
+    second series has no point. One pass, paired by grouping on the bucket.
     """
     keys = list(keys)
-    a = frame.where(F.col(dim) == first).select(*keys, "bucket", value.alias("first_value"))
-    b = frame.where(F.col(dim) == second).select(*keys, "bucket", value.alias("second_value"))
-    return a.join(b, [*keys, "bucket"], "left")
+    pts = (frame.where(F.col(dim).isin(first, second))
+                .select(*keys, F.col(dim).alias("_side"), F.col("bucket").alias("_b"), "bucket",
+                        value.alias("value")))
+    out = pair_by_key(pts, keys, "_b", "_side", first, second, "first_value", "second_value")
+    return out.drop("_b")
 
 
 def dense_number(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     """Number the distinct values of ``order_cols`` from 1 in ascending order.
 
-    The distinct keys (one per series) form a small table; only it is ordered
-    globally, then it is joined back by broadcast.
+    ``df`` is checkpointed first (it is report-sized), so the rows are
+    computed once although they are read twice. The distinct keys (one per
+    series) form a small table; only it is ordered globally, then it is joined
+    back by broadcast.
     """
+    df = checkpointed(df)
     keys = df.select(*order_cols).distinct()
     numbered = keys.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("int"))
     return df.join(F.broadcast(numbered), order_cols)

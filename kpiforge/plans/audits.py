@@ -41,8 +41,7 @@ def derived_field_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each delivered file against its declared line count, with repeats and lag."""
-    return q.delivery_audit(common.extracts(spark, base_dir), common.lines(spark, base_dir),
-                            _valid_lines(spark, base_dir))
+    return q.delivery_audit(common.extracts(spark, base_dir), common.lines(spark, base_dir))
 
 
 def channel_activity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kpiforge.functions.formatting import metric_text
 from kpiforge.functions.metrics import metric_column
 from kpiforge.functions.periods import as_date, board_prior_window, period_label, prior_window
+from kpiforge.functions.periods import bucket as bucket_of
 from kpiforge.operators import board as board_ops
 from kpiforge.operators import report as rep
 from kpiforge.operators import scorecard as sc
@@ -174,13 +175,11 @@ def _month_diffs(spark, base_dir, metrics):
     frame, windows = _series_frame(spark, base_dir, ["Kalomart"], start, end,
                                    ("2023-01-01", "2023-06-30"), "month")
     starts = {k: v[0] for k, v in windows.items()}
-    out = None
-    for m in metrics:
-        paired = ser.align_periods(frame, metric_column(m).cast("double"), ["channel"], starts, "month")
-        paired = paired.select(F.lit(m).alias("metric"), F.col("bucket").alias("month"),
-                               "cur_value", "prior_value")
-        out = paired if out is None else out.unionByName(paired)
-    return out
+    long = frame.select("channel", "period", "bucket", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), metric_column(m).cast("double").alias("value")) for m in metrics]))
+        .alias("m")).select("channel", "period", "bucket", "m.*")
+    paired = ser.align_periods(long, F.col("value"), ["channel", "metric"], starts, "month")
+    return paired.select("metric", F.col("bucket").alias("month"), "cur_value", "prior_value")
 
 
 def diff_absolute(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,11 +252,11 @@ def period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels of every day, month, quarter and year bucket of TOTAL, with a date-order sort key."""
     from pyspark.sql import Window
     cube = common.cube(spark, base_dir, None, ["TOTAL"]).where(F.col("channel") == "TOTAL")
-    out = None
-    for grain in ["day", "month", "quarter", "year"]:
-        buckets = kpi_by_grain(cube, grain, "bucket").select(F.lit(grain).alias("grain"), "bucket")
-        out = buckets if out is None else out.unionByName(buckets)
+    day = F.col("sale_date")
+    buckets = (cube.select(F.explode(F.array(*[
+                   F.struct(F.lit(g).alias("grain"), bucket_of(day, g).alias("bucket"))
+                   for g in ["day", "month", "quarter", "year"]])).alias("b"))
+                   .select("b.*").distinct())
     w = Window.partitionBy("grain").orderBy("bucket")
-    return out.select("grain", "bucket", period_label(F.col("bucket"), F.col("grain")).alias("label"),
-                      F.row_number().over(w).cast("int").alias("sort_key"))
-
+    return buckets.select("grain", "bucket", period_label(F.col("bucket"), F.col("grain")).alias("label"),
+                          F.row_number().over(w).cast("int").alias("sort_key"))

@@ -72,3 +72,15 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     n = df.count()
     return F.broadcast(df) if n <= limit else df
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate result that is read more than once.
+
+    It is written once as Parquet to a new folder under the shared folder
+    (durable across executor loss) and read back, so its lineage, which may
+    include a full scan of the fact, runs once instead of once per reader.
+    """
+    path = new_run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
