@@ -14,11 +14,14 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def build_session(app_name: str = "kpiforge", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  advisory_partition_bytes: str | None = None) -> SparkSession:
     """Create or fetch a session with the settings the jobs assume.
 
     Time zone is pinned to UTC, since delivery cut-offs and lags are defined
     in UTC; adaptive execution is on for partition coalescing and skew joins.
+    On a cluster, give ``shuffle_partitions`` generously (adaptive execution
+    coalesces them to ``advisory_partition_bytes`` each, e.g. "256m").
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +35,8 @@ def build_session(app_name: str = "kpiforge", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if advisory_partition_bytes:
+        builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
