@@ -66,6 +66,14 @@ class CubeStore:
         """The current cube, optionally only of the days ``start``..``end``."""
         return finish_sums(self.exact(start, end))
 
+    def compact_to(self, path: str) -> "CubeStore":
+        """Write the current exact sums as version 0 of a new store at ``path``
+        and return it; readers then switch to the compact store. The old log is
+        left in place."""
+        new = CubeStore(self.spark, path)
+        new.append(self.exact(), 0)
+        return new
+
     def merge(self, new_fact: DataFrame, groups: DataFrame, version: int) -> DataFrame:
         """Merge new fact lines: add their sums to the stored sums of the keys
         they touch, insert keys new to the cube, append the result as

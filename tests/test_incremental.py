@@ -47,3 +47,7 @@ def test_merge_equals_rebuild(spark, small_dir, tmp_path):
     expected = full.join(keys, [full[k].eqNullSafe(keys[k]) for k in ["channel", "price_band", "sale_date"]],
                          "left_semi")
     assert rows(touched) == rows(expected)
+    compact = store.compact_to(str(tmp_path / "compact"))
+    assert rows(compact.current()) == rows(full)
+    assert compact.current("2023-01-01", "2023-03-31").count() == \
+        full.where("sale_date between '2023-01-01' and '2023-03-31'").count()
