@@ -58,6 +58,25 @@ def test_series_answers_match_per_request_reports(spark, small_dir):
         diffs = answers[(answers.request_id == rid) & (answers.kind == "diff")]
         if req.diff_mode in ("abs", "pct") and req.comparison:
             assert len(diffs) == sum(1 for k in expected if k[3] == "current")
+        elif req.diff_mode in ("abs", "pct"):
+            bands = list(dict.fromkeys(req.price_bands))
+            if len(metrics) == 2:
+                first = {(k[0], k[1], k[4]): v for k, v in expected.items() if k[2] == metrics[0]}
+                second = {(k[0], k[1], k[4]): v for k, v in expected.items() if k[2] == metrics[1]}
+            elif len(chans) >= 2:
+                first = {(k[1], k[2], k[4]): v for k, v in expected.items() if k[0] == chans[0]}
+                second = {(k[1], k[2], k[4]): v for k, v in expected.items() if k[0] == chans[1]}
+            elif len(bands) >= 2:
+                first = {(k[0], k[2], k[4]): v for k, v in expected.items() if k[1] == bands[0]}
+                second = {(k[0], k[2], k[4]): v for k, v in expected.items() if k[1] == bands[1]}
+            else:
+                first, second = {}, {}
+            assert len(diffs) == len(first)
+            if req.diff_mode == "abs":
+                want = sorted(round(v - second[k], 6) for k, v in first.items()
+                              if v is not None and second.get(k) is not None)
+                have = sorted(round(x, 6) for x in diffs["value"] if not pd.isna(x))
+                assert want == have
         else:
             assert diffs.empty
         checked += 1
