@@ -59,6 +59,11 @@ def parsed_sale_date(raw: Column) -> Column:
     return F.when(raw.rlike(SALE_DATE_PATTERN), F.try_to_date(raw, "yyyy-M-d"))
 
 
+def is_valid_line(raw_date: Column, channel: Column) -> Column:
+    """Whether a line enters the fact: a valid sale date and no ';' in channel."""
+    return parsed_sale_date(raw_date).isNotNull() & (F.instr(channel, ";") == 0)
+
+
 def rejection_reason(raw_date: Column, channel: Column) -> Column:
     """Why a line is set aside: ``bad_date`` first, then ``bad_channel``; null when valid."""
     return (F.when(parsed_sale_date(raw_date).isNull(), F.lit("bad_date"))
@@ -95,7 +100,7 @@ def fact_from_lines(lines: DataFrame, where: Column | None = None) -> DataFrame:
     applied before the de-duplication shuffle, which it shrinks.
     """
     valid = (lines
-             .where(rejection_reason(F.col("sale_date"), F.col("channel")).isNull())
+             .where(is_valid_line(F.col("sale_date"), F.col("channel")))
              .select("extract_id", "line_no", "channel", "price_band",
                      parsed_sale_date(F.col("sale_date")).alias("sale_date"),
                      *RAW_MEASURES, "extracted_at"))
