@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import MEASURES, MONEY, finish_measures, from_micro, sum_measures, to_micro, with_ratios
-from kpiforge.session import broadcast_if_small
+from kpiforge.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 TOTAL = "TOTAL"
 
@@ -37,10 +37,14 @@ def resolve_members(groups: DataFrame) -> DataFrame:
 
 def member_groups(groups: DataFrame) -> DataFrame:
     """One row per member channel with the array of its groups, broadcast when
-    small: the lookup that fans a line out to its groups."""
-    per_channel = (resolve_members(groups).groupBy("channel")
-                   .agg(F.collect_set("group_name").alias("groups")))
-    return broadcast_if_small(per_channel)
+    small: the lookup that fans a line out to its groups.
+
+    The size check counts the membership rows, which bound the per-channel
+    rows from above, so it needs no aggregation of its own.
+    """
+    members = resolve_members(groups)
+    per_channel = members.groupBy("channel").agg(F.collect_set("group_name").alias("groups"))
+    return F.broadcast(per_channel) if members.count() <= BROADCAST_ROW_LIMIT else per_channel
 
 
 _TARGET = "array<struct<target:string,is_group:boolean>>"

@@ -27,16 +27,20 @@ def export_folder(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_single_csv(lines: DataFrame, folder: str, order_by: str) -> str:
-    """Write ``lines`` as one CSV file in ``order_by`` order into a new folder
-    under ``folder``; return that folder.
-
-    One file is the point of this export, so the (report-sized) rows are
-    brought into one partition and sorted there.
+def write_single_csv(lines: DataFrame, folder: str, order_by: str, single_file: bool = True) -> str:
+    """Write ``lines`` as CSV in ``order_by`` order into a new folder under
+    ``folder``; return that folder.
+
+    With ``single_file`` (what spreadsheet users open) the report-sized rows
+    are brought into one partition and sorted there. Otherwise the rows are
+    range-partitioned by ``order_by`` and each task writes one part file, so
+    the part files, read in name order, are in ``order_by`` order and no task
+    holds the whole export.
     """
     target = export_folder(folder, "report")
-    (lines.repartition(1).sortWithinPartitions(order_by).drop(order_by)
-          .write.options(**CSV_OPTIONS).csv(target))
+    ordered = (lines.repartition(1).sortWithinPartitions(order_by) if single_file
+               else lines.repartitionByRange(order_by).sortWithinPartitions(order_by))
+    ordered.drop(order_by).write.options(**CSV_OPTIONS).csv(target)
     return target
 
 

@@ -36,3 +36,13 @@ def test_display_text(spark):
         euro_text(F.col("a")).alias("a"), percent_text(F.col("m")).alias("m"),
         count_text(F.col("c")).alias("c"), euro_text(F.col("n")).alias("n")).first()
     assert (row.a, row.m, row.c, row.n) == ("1234.50€", "-450.00%", "12", None)
+
+
+def test_large_export_keeps_order_across_part_files(spark, tmp_path):
+    lines = spark.range(1, 2001).select(F.col("id").alias("line_no"), (F.col("id") * 3).cast("string").alias("v"))
+    folder = write_single_csv(lines.repartition(5), str(tmp_path), "line_no", single_file=False)
+    values = []
+    for part in sorted(glob.glob(os.path.join(folder, "part-*.csv"))):
+        with open(part, encoding="utf-8") as f:
+            values += [int(x) for x in f.read().splitlines()[1:]]
+    assert values == [3 * i for i in range(1, 2001)]
