@@ -105,10 +105,11 @@ def metric_column(name: str) -> Column:
 
 def metric_by_name(name: Column, scale_type: str = "decimal(20,2)") -> Column:
     """The value of the metric whose name is held in column ``name``, as a
-    decimal; for rows that ask for different metrics in one table."""
+    decimal; for rows that ask for different metrics in one table. The row
+    must already carry every metric column (measures and ratios)."""
     expr = None
     for m in METRICS:
-        value = metric_column(m).cast(scale_type)
+        value = F.col(m).cast(scale_type)
         expr = F.when(name == m, value) if expr is None else expr.when(name == m, value)
     return expr
 

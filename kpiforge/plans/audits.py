@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import quality as q
 from kpiforge.plans import common
-from kpiforge.sources.extract import LINE_KEY, rejection_reason, typed_line_columns
+from kpiforge.sources.extract import LINE_KEY, is_valid_line, typed_line_columns
 
 
 def _valid_lines(spark, base_dir, extra=()):
     """Valid lines with typed columns (copies still present)."""
     raw = common.lines(spark, base_dir)
-    return (raw.where(rejection_reason(F.col("sale_date"), F.col("channel")).isNull())
+    return (raw.where(is_valid_line(F.col("sale_date"), F.col("channel")))
                .select(*typed_line_columns(raw), *extra))
 
 
