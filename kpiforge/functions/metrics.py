@@ -113,10 +113,3 @@ def metric_by_name(name: Column, scale_type: str = "decimal(20,2)") -> Column:
         expr = F.when(name == m, value) if expr is None else expr.when(name == m, value)
     return expr
 
-
-def is_money(name: str) -> bool:
-    return name in MONEY
-
-
-def is_count(name: str) -> bool:
-    return name in COUNTS
