@@ -88,3 +88,13 @@ def test_dimension_values_use_code_point_order(spark, make_lines):
     got = {(r.dimension, r.value): r.position for r in dims.collect()}
     assert got == {("channel", "Brand"): 1, ("channel", TOTAL): 2, ("channel", "a-shop"): 3,
                    ("channel", "b-shop"): 4, ("price_band", " 0-10€"): 1, ("price_band", "10-25€"): 2}
+
+
+def test_restricted_cube_equals_full_cube_rows(spark, odd_dir):
+    names = ["Marketplaces", "harbek-shop", "Kalomart", "no-such-channel"]
+    part = common.cube(spark, odd_dir, None, names).where(F.col("channel").isin(names))
+    full = common.cube(spark, odd_dir).where(F.col("channel").isin(names))
+    assert rows(part) == rows(full)
+    dated = common.cube(spark, odd_dir, common.date_range("2023-02-01", "2023-02-28"), names)
+    assert rows(dated.where(F.col("channel").isin(names))) == \
+        rows(full.where(F.col("sale_date").between("2023-02-01", "2023-02-28")))
