@@ -59,3 +59,33 @@ def test_buckets_labels_and_weekday(spark):
 def test_unknown_grain_is_rejected():
     with pytest.raises(ValueError):
         bucket(F.col("d"), "week")
+
+
+def _shift_months(day, months):
+    """Calendar month shift, clamped to the month's last day."""
+    import calendar
+    total = day.year * 12 + (day.month - 1) + months
+    year, month = divmod(total, 12)
+    month += 1
+    return dt.date(year, month, min(day.day, calendar.monthrange(year, month)[1]))
+
+
+def test_prior_windows_on_random_dates(spark):
+    import random
+    rnd = random.Random(7)
+    cases = []
+    for _ in range(400):
+        start = dt.date(2019, 1, 1) + dt.timedelta(days=rnd.randrange(0, 2200))
+        end = start + dt.timedelta(days=rnd.randrange(0, 400))
+        cases.append((rnd.choice(["prior_week", "prior_month", "prior_year"]), start, end))
+    cases += [("prior_year", D("2024-02-29"), D("2024-02-29")), ("prior_month", D("2024-03-31"), D("2024-04-30")),
+              ("prior_month", D("2023-12-31"), D("2024-01-02"))]
+    df = spark.createDataFrame(cases, "k string, s date, e date")
+    ps, pe = prior_window(F.col("s"), F.col("e"), F.col("k"))
+    got = [(r.ps, r.pe) for r in df.select(ps.alias("ps"), pe.alias("pe")).collect()]
+    expected = []
+    for kind, start, end in cases:
+        shifted = {"prior_week": start - dt.timedelta(days=7), "prior_month": _shift_months(start, -1),
+                   "prior_year": _shift_months(start, -12)}[kind]
+        expected.append((shifted, shifted + (end - start)))
+    assert got == expected
