@@ -56,7 +56,7 @@ def make_lines(spark):
     return build
 
 
-# Sales file with the reference's German headers; all figures are made up for the tests.
+# Sales file with the finance system's German headers; all figures are made up for the tests.
 EDGE_CSV = """Kanal;Einkaufspreis;Datum;Jahr;Quartal;Monat;Wochentag;Anzahl Bestellungen;Wareneinsatz;Anzahl Artikelstück;Anzahl Bundle;Nettoumsatz;RE1;RE2
 a-shop; 0- 5€;2018-01-01;2018;2018-1;2018-01;Mo;2;40;4;2;80;40;30
 a-shop; 0- 5€;2018-01-03;2018;2018-1;2018-01;Mi;1;30;1;1;50;20;10
