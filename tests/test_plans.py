@@ -46,3 +46,18 @@ def test_stored_cube_reads_only_months_in_range(spark, small_dir, tmp_path):
     assert days and min(days) >= "2023-02-10" and max(days) <= "2023-03-05"
     full = spark.read.parquet(path)
     assert part.count() == full.where("sale_date between '2023-02-10' and '2023-03-05'").count()
+
+
+def test_cube_plan_shape(spark, small_dir):
+    from kpiforge.operators.kpi import kpi_by_grain
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(kpi_by_grain(common.cube(spark, small_dir), "month"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("daily_sales.parquet") == 1
+    # three shuffles of the lines (de-duplication, cube, monthly rollup) and one
+    # of the small membership table before it is broadcast
+    assert text.count("Exchange hashpartitioning") == 4
+    assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
+    assert "SortAggregate" not in text
