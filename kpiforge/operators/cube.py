@@ -148,17 +148,20 @@ def dimension_values(cube: DataFrame) -> DataFrame:
     return values.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def channel_names(valid_lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """The distinct channel values the cube holds, without building it.
-
-    Leaf names of valid lines; TOTAL when any valid line has a band; each group
-    with at least one banded line of a member. ``valid_lines`` needs only
-    ``channel`` and ``price_band``; copies do not matter for a distinct list.
-    """
-    seen = (valid_lines.select("channel", F.col("price_band").isNotNull().alias("banded"))
-                       .groupBy("channel").agg(F.max("banded").alias("banded")))
-    leaves = seen.select("channel")
-    banded = seen.where("banded").select("channel")
+def channel_summary(valid_lines: DataFrame) -> DataFrame:
+    """Per channel of valid lines: whether any line has a band, and the last
+    sale day (``valid_lines`` needs ``channel``, ``price_band``, ``sale_date``)."""
+    return (valid_lines.groupBy("channel")
+                       .agg(F.max(F.col("price_band").isNotNull()).alias("banded"),
+                            F.max("sale_date").alias("last_day")))
+
+
+def channel_names_from(summary: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct channel values the cube holds, from a :func:`channel_summary`:
+    every leaf; TOTAL when any line has a band; each group with a banded line
+    of a member."""
+    leaves = summary.select("channel")
+    banded = summary.where("banded").select("channel")
     total = banded.select(F.lit(TOTAL).alias("channel")).distinct()
     grouped = (banded.join(broadcast_if_small(resolve_members(groups)), "channel")
                      .select(F.col("group_name").alias("channel")).distinct())
