@@ -81,7 +81,8 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def _digest(spans: str, counted: list[str], kinds: list[str]) -> list[Column]:
     """Number of spans of each counted kind, a digest of those spans, and all spans as text."""
     base = F.filter(spans, lambda s: s["kind"].isin(counted))
-    counts = [F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in counted]
+    found_kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(spans) - F.size(F.array_remove(found_kinds, kind))).cast("long").alias(f"n_{kind}") for kind in counted]
     return [*counts, F.sha2(spans_text(base, kinds), 256).alias("base_sha256"), spans_text(spans, kinds).alias("spans")]
 
 
