@@ -119,7 +119,8 @@ def confirmed_links(docs: DataFrame, edges: DataFrame, words: int, percent: int)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(at), pa.array(values))], ["doc_id", "shingles"])
 
-    nodes = edges.select("doc_id").union(edges.select("hub")).distinct()
+    # The documents to compare grow with the corpus, so that they are never broadcast.
+    nodes = edges.select("doc_id").union(edges.select("hub")).distinct().hint("merge")
     sets = checkpointed(docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi")
                         .mapInArrow(collect, "doc_id long, shingles array<long>"))
     both = (edges.join(sets.withColumnRenamed("shingles", "own"), "doc_id")
