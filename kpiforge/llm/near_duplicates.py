@@ -134,11 +134,16 @@ def confirmed_links(docs: DataFrame, edges: DataFrame, words: int, percent: int)
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by ``percent`` of their union or more.
 
+    ``percent`` is 80 or more: there the bands miss a pair in 100,000 at most, and a missed pair matters only if no
+    other document connects the two.
+
     ``docs`` has a unique, non-null integer ``doc_id`` and ``text``; other columns are ignored. A-Z count as a-z. A text
     shorter than a shingle is one shingle; a null or empty text, or one without words, has none and is alone.
 
     Returns ``doc_id, n_shingles, component_id`` (the smallest id of the group) and ``kept`` (that id's own row).
     """
+    if not 80 <= percent <= 100:
+        raise ValueError("percent must be from 80 to 100")
     sketched = checkpointed(_sketched(docs, words, percent))
     key = ["set_high", "set_low", "n_shingles"]
     classes = checkpointed(sketched.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first_id")))

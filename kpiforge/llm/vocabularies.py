@@ -21,6 +21,8 @@ from kpiforge.llm.words import span_hashes
 
 # Distinct stretches that a worker remembers; beyond it the table starts afresh.
 REMEMBERED = 4_000_000
+# Libraries return large objects; so many stretches are encoded before they are reduced to plain ids.
+ENCODED_AT_ONCE = 16_384
 # How byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -54,7 +56,8 @@ class EncodedStretches:
         if len(new):
             raw = data.tobytes()
             texts = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            flat, sizes = self.encode(texts)
+            parts = [self.encode(texts[i : i + ENCODED_AT_ONCE]) for i in range(0, len(texts), ENCODED_AT_ONCE)]
+            flat, sizes = (np.concatenate(part) for part in zip(*parts))
             rows = np.arange(len(self.at) - 1, len(self.at) - 1 + len(new))
             self.ids = np.concatenate([self.ids, flat])
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])

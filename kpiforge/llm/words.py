@@ -1,6 +1,6 @@
 """Words of whole Arrow text columns as 64-bit hashes, computed with array operations.
 
-A word is a run of bytes outside ``\\x20`` and ``\\x09-\\x0D``. Texts are handled in slabs of a few megabytes, so
+A word is a run of bytes outside ``\\x20`` and ``\\x09-\\x0D``. Texts are handled in slabs of about a megabyte, so
 memory follows the slab and the longest single text, never the table.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLAB_BYTES = 2_000_000
+SLAB_BYTES = 1_000_000
 _WORDS_AT_ONCE = 65_536
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BYTE = np.ones(256, dtype=bool)
