@@ -25,6 +25,16 @@ def as_date(value) -> Column:
     return F.lit(value)
 
 
+def utc_day(moment: Column) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(moment, F.current_timezone()))
+
+
+def utc_moment(local: Column) -> Column:
+    """The timestamp that a date or text names in UTC, whatever the session's time zone."""
+    return F.from_utc_timestamp(F.to_timestamp(local), F.current_timezone())
+
+
 def bucket(day: Column, grain: str | Column) -> Column:
     """First day of the day, month, quarter or year containing ``day``."""
     if isinstance(grain, str):

@@ -53,10 +53,13 @@ class CubeStore:
         newest = log.agg(F.max("sale_month")).first()[0]
         return log.where(F.col("sale_month") == newest).agg(F.max("sale_date")).first()[0]
 
-    def exact(self, start=None, end=None) -> DataFrame:
+    def exact(self, start=None, end=None, before: int | None = None) -> DataFrame:
         """Current exact sums: the latest version of every key, optionally only
-        of the days ``start``..``end`` (only those months are read)."""
+        of the days ``start``..``end`` (only those months are read), or only of
+        versions below ``before``."""
         log = self._log(start, end)
+        if before is not None:
+            log = log.where(F.col("version") < before)
         latest = (log.groupBy(*CUBE_KEY)
                      .agg(F.max_by(F.struct(*[c for c in SUM_COLUMNS if c not in CUBE_KEY]),
                                    F.col("version")).alias("s")))
@@ -78,15 +81,17 @@ class CubeStore:
         """Merge new fact lines: add their sums to the stored sums of the keys
         they touch, insert keys new to the cube, append the result as
         ``version`` and return the touched cube rows. Only the stored months
-        between the new lines' first and last sale day are read."""
+        between the new lines' first and last sale day are read, and only earlier
+        versions: a merge that stopped half-way is repeated with its version and
+        writes the same rows again."""
         delta = cube_sums(new_fact, groups)
         touched = delta.select(*CUBE_KEY).distinct()
         span = new_fact.agg(F.min("sale_date"), F.max("sale_date")).first()
-        old = self.exact(span[0], span[1]) if span[0] is not None else self.exact()
+        old = self.exact(*(span if span[0] is not None else ()), before=version)
         cond = [old[k].eqNullSafe(touched[k]) for k in CUBE_KEY]
         old_touched = old.join(touched, cond, "left_semi")
         merged = (_typed(delta).unionByName(_typed(old_touched))
                   .groupBy("channel", "is_group", "price_band", "sale_date")
                   .agg(*[F.sum(m).alias(m) for m in MEASURES]))
         self.append(merged, version)
-        return finish_sums(self._log().where(F.col("version") == version).select(*SUM_COLUMNS))
+        return finish_sums(self._log().where(F.col("version") == version).select(*SUM_COLUMNS).distinct())

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import to_cents
+from kpiforge.functions.periods import utc_day, utc_moment
 from kpiforge.operators.cube import TOTAL, resolve_members
 from kpiforge.session import broadcast_if_small
 
@@ -83,7 +84,7 @@ def delivery_audit(extracts: DataFrame, raw_lines: DataFrame) -> DataFrame:
         (F.coalesce(F.col("_rows"), F.lit(0)) - received_lines).cast("bigint").alias("repeated_lines"),
         F.when(F.col("declared_rows").isNotNull(), F.col("declared_rows") == received_lines)
          .alias("complete"),
-        F.datediff(F.to_date(F.col("delivered_at")), F.col("_oldest_sale")).cast("int").alias("max_lag_days"))
+        F.datediff(utc_day(F.col("delivered_at")), F.col("_oldest_sale")).cast("int").alias("max_lag_days"))
 
 
 def channel_activity(fact: DataFrame, channels: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def late_correction_impact(fact: DataFrame) -> DataFrame:
     """Per channel and sale month: net revenue at month close (end of the 5th
     day of the following month, UTC), final revenue, and lines after close."""
     month = F.trunc("sale_date", "month")
-    close = F.to_timestamp(F.date_add(F.add_months(month, 1), 5))
+    close = utc_moment(F.date_add(F.add_months(month, 1), 5))
     late = F.col("extracted_at") >= close
     sums = (fact.groupBy("channel", month.alias("month"))
                 .agg(F.sum(F.when(~late, F.col("net_revenue"))).alias("_close"),

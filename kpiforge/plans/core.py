@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.periods import month_to_date, year_to_date
+from kpiforge.functions.periods import month_to_date, utc_moment, year_to_date
 from kpiforge.operators import cube as cube_ops
 from kpiforge.operators.kpi import kpi_by_grain, kpi_by_price_band as band_kpis, kpi_by_weekday as weekday_kpis
 from kpiforge.plans import common
@@ -73,7 +73,7 @@ def kpi_by_month_as_of(spark: SparkSession, base_dir: str,
                        cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
     """Monthly KPIs as they stood at a past delivery cut-off (UTC): only lines
     delivered before it count, with ingestion and cube rules unchanged."""
-    raw = common.lines(spark, base_dir).where(F.col("extracted_at") < F.to_timestamp(F.lit(cutoff)))
+    raw = common.lines(spark, base_dir).where(F.col("extracted_at") < utc_moment(F.lit(cutoff)))
     cube = cube_ops.build_cube(ex.fact_from_lines(raw), common.groups(spark, base_dir))
     return kpi_by_grain(cube, "month")
 
@@ -110,7 +110,7 @@ def merge_extract_into_cube(spark: SparkSession, base_dir: str,
     from kpiforge.operators.cube_store import CubeStore
     raw = common.lines(spark, base_dir)
     groups = common.groups(spark, base_dir)
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = utc_moment(F.lit(cutoff))
     store = CubeStore(spark, f"{new_run_dir(spark, 'cube_store')}/cube")
     store.append(cube_ops.cube_sums(ex.fact_from_lines(raw.where(F.col("extracted_at") < cut)), groups), 0)
     return store.merge(ex.fact_from_lines(raw.where(F.col("extracted_at") >= cut)), groups, 1)

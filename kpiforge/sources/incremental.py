@@ -11,9 +11,10 @@ state folder:
 
 Readers use only the attempts named in the manifest, so a stop at any point,
 even inside a batch, leaves no partial or double rows behind; the next run
-plans the pending extracts again and writes a fresh attempt. An extract
-already in the manifest is never loaded again, so a re-delivered extract adds
-nothing. Nothing is ever deleted: an abandoned attempt simply stays unread.
+plans the pending extracts again and writes a fresh attempt. The commit record
+holds how many distinct lines each extract had: an extract without lines stays
+pending, lines that arrive after their extract was loaded are loaded then, and a
+re-delivered extract adds nothing. Nothing is ever deleted: an abandoned attempt simply stays unread.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiforge.sources.extract import FACT_COLUMNS, fact_from_lines, rejected_from_lines, write_fact
+from kpiforge.session import checkpointed
+from kpiforge.sources.extract import FACT_COLUMNS, LINE_KEY, fact_from_lines, rejected_from_lines, write_fact
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("extract_id", T.LongType()),
     T.StructField("batch", T.StringType()),
+    T.StructField("n_lines", T.LongType()),
 ])
 
 
@@ -56,7 +59,8 @@ class ExtractLoader:
         return sorted(out)
 
     def manifest(self) -> DataFrame:
-        """Committed (extract_id, batch) records."""
+        """Committed (extract_id, batch, n_lines) records; an extract has one for
+        each time that lines of it arrived."""
         folders = self._committed_folders("manifest")
         if not folders:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
@@ -79,11 +83,18 @@ class ExtractLoader:
 
     @staticmethod
     def deliveries(lines: DataFrame, extracts: DataFrame) -> DataFrame:
-        """Every extract to load with its delivery time: the extracts table plus
-        any extract id seen only in lines (delivered when its lines were)."""
-        listed = extracts.select("extract_id", "delivered_at")
-        seen = lines.groupBy("extract_id").agg(F.min("extracted_at").alias("delivered_at"))
-        return listed.unionByName(seen.join(listed.select("extract_id"), "extract_id", "left_anti"))
+        """Every extract with lines: its delivery time (that of its lines when it
+        is not listed) and its number of distinct lines."""
+        listed = extracts.groupBy("extract_id").agg(F.min("delivered_at").alias("listed_at"))
+        seen = (lines.groupBy("extract_id", "line_no").agg(F.min("extracted_at").alias("extracted_at"))
+                     .groupBy("extract_id").agg(F.min("extracted_at").alias("seen_at"), F.count("*").alias("n_lines")))
+        return (seen.join(listed, "extract_id", "left")
+                    .select("extract_id", F.coalesce("listed_at", "seen_at").alias("delivered_at"), "n_lines"))
+
+    def _loaded_keys(self, planned: DataFrame) -> DataFrame:
+        """Keys of the lines already loaded from the planned extracts."""
+        keys = self.fact().select(*LINE_KEY).unionByName(self.quarantine().select(*LINE_KEY))
+        return keys.join(planned.where("loaded > 0"), "extract_id", "left_semi")
 
     def load(self, lines: DataFrame, extracts: DataFrame, batch_size: int = 1000,
              max_batches: int | None = None,
@@ -93,22 +104,26 @@ class ExtractLoader:
         ``before_commit`` is called with the batch id after its data is written
         and before its commit record."""
         done = 0
-        deliveries = self.deliveries(lines, extracts)
+        deliveries = checkpointed(self.deliveries(lines, extracts))
         while max_batches is None or done < max_batches:
-            pending = deliveries.join(self.manifest().select("extract_id"), "extract_id", "left_anti")
+            recorded = self.manifest().groupBy("extract_id").agg(F.max("n_lines").alias("loaded"))
+            pending = (deliveries.join(recorded, "extract_id", "left")
+                                 .withColumn("loaded", F.coalesce("loaded", F.lit(0))).where("n_lines > loaded"))
             batch = uuid.uuid4().hex
             plan_path = f"{self.state_dir}/plans/{batch}"
             (pending.orderBy("delivered_at", "extract_id").limit(batch_size)
-                    .select("extract_id").coalesce(1).write.parquet(plan_path))
+                    .select("extract_id", "n_lines", "loaded").coalesce(1).write.parquet(plan_path))
             planned = self.spark.read.parquet(plan_path)
             if planned.limit(1).count() == 0:
                 break
             part = lines.join(F.broadcast(planned), "extract_id", "left_semi")
+            if not planned.where("loaded > 0").isEmpty():
+                part = part.join(self._loaded_keys(planned), LINE_KEY, "left_anti")
             write_fact(fact_from_lines(part), f"{self.state_dir}/fact/attempt={batch}")
             rejected_from_lines(part).write.parquet(f"{self.state_dir}/quarantine/attempt={batch}")
             if before_commit is not None:
                 before_commit(batch)
-            (planned.select("extract_id", F.lit(batch).alias("batch")).coalesce(1)
+            (planned.select("extract_id", F.lit(batch).alias("batch"), "n_lines").coalesce(1)
                     .write.parquet(f"{self.state_dir}/manifest/{batch}"))
             done += 1
         return done

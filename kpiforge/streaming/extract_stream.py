@@ -1,13 +1,10 @@
 """Streaming ingestion of extract lines, the live cube and the live scorecard.
 
 The source is a folder where extract files land, read in delivery order.
-Repeated copies of a line carry the same ``extracted_at`` as the first copy,
-and new lines arrive in ``extracted_at`` order, so de-duplication keyed by
-(extract_id, line_no, extracted_at) under a watermark on ``extracted_at`` is
-exact with bounded state: a copy arriving while its key is still in state is
-dropped by the de-duplication, and a copy arriving after the watermark passed
-its time is dropped as late data; in both cases its first copy was already
-emitted. Lateness relative to the *sale* date never drops a line.
+Files may land in any order and any time after their delivery: a line counts
+once, by (extract_id, line_no), and none is ever too late. The state therefore
+keeps the key of every line seen; for long histories run the session with
+Spark's RocksDB state store, which holds it on disk.
 
 Sinks are exactly-once: the Parquet file sink keeps a commit log next to its
 files, and the cube change log is written per micro-batch with the batch id
@@ -30,10 +27,6 @@ from kpiforge.operators.scorecard import month_to_date_scorecard
 from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, FACT_COLUMNS, LINE_KEY, rejection_reason,
                                       sale_month, typed_line_columns)
 
-# How far a copy of a line may trail the newest delivery and still be caught
-# by the de-duplication state rather than the late-data rule.
-DEDUP_DELAY = "1 hour"
-
 
 def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Extract lines landing in ``source_dir`` as a stream, oldest files first."""
@@ -46,8 +39,7 @@ def distinct_valid_lines(stream: DataFrame) -> DataFrame:
     """Valid lines of the stream, typed, each (extract_id, line_no) once."""
     valid = stream.where(rejection_reason(F.col("sale_date"), F.col("channel")).isNull())
     return (valid.select(*typed_line_columns(stream))
-                 .withWatermark("extracted_at", DEDUP_DELAY)
-                 .dropDuplicates([*LINE_KEY, "extracted_at"]))
+                 .dropDuplicates(LINE_KEY))
 
 
 def distinct_rejected_lines(stream: DataFrame) -> DataFrame:
@@ -55,8 +47,7 @@ def distinct_rejected_lines(stream: DataFrame) -> DataFrame:
     return (stream.select("extract_id", "line_no", reason.alias("reason"), "channel",
                           F.col("sale_date").alias("raw_sale_date"), "extracted_at")
                   .where(F.col("reason").isNotNull())
-                  .withWatermark("extracted_at", DEDUP_DELAY)
-                  .dropDuplicates([*LINE_KEY, "extracted_at"]))
+                  .dropDuplicates(LINE_KEY))
 
 
 def start_fact_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -100,6 +91,8 @@ def start_cube_stream(spark: SparkSession, source_dir: str, groups: DataFrame, o
     store = CubeStore(spark, f"{out_dir}/cube")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         store.append(batch, batch_id)
         if with_scorecard:
             day = store.latest_day()

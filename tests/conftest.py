@@ -70,13 +70,9 @@ c-mkt1;;2019-01-01;2019;2019-1;2019-01;Di;1;4;1;1;10;6;
 other; 0- 5€;2019-01-01;2019;2019-1;2019-01;Di;1;9;1;1;7;-2;-3
 """
 
-EDGE_GROUPS = ([("brand_a", c) for c in ["a-shop", "a-mkt1", "a-mkt2", "a-mkt3"]]
-               + [("brand_b", c) for c in ["b-mkt1", "b-mkt2", "b-mkt3"]]
-               + [("mkt1", c) for c in ["a-mkt1", "b-mkt1", "c-mkt1"]]
-               + [("mkt2", c) for c in ["a-mkt2", "b-mkt2"]]
-               + [("mkt3", c) for c in ["a-mkt3", "b-mkt3"]]
-               + [("marketplaces", c) for c in ["a-mkt1", "a-mkt2", "a-mkt3", "b-mkt1", "b-mkt2",
-                                                 "b-mkt3", "c-mkt1"]])
+# Two groups that share a channel, and one whose only line has no band.
+EDGE_GROUPS = [("Own sales", "a-shop"), ("Own sales", "b-mkt2"), ("Own sales", "other"),
+               ("Pilot", "a-mkt1"), ("Pilot", "other"), ("Unbanded", "c-mkt1")]
 
 
 @pytest.fixture

@@ -15,7 +15,7 @@ def rows(df):
 
 
 def test_edge_report_values(edge_cube):
-    chans = ["a-shop", "a-mkt1", "b-mkt2", "c-mkt1", "brand_a", "marketplaces", TOTAL]
+    chans = ["a-shop", "a-mkt1", "b-mkt2", "c-mkt1", "Own sales", "Pilot", "Unbanded", TOTAL]
     rep = kpi_report(edge_cube, chans, None,
                      ["order_count", "net_revenue", "profit_2", "net_basket", "margin_pct"],
                      "2019-01-01", "2019-01-01", "day")
@@ -27,8 +27,8 @@ def test_edge_report_values(edge_cube):
         "a-mkt1": (8, d("1.00"), d("0.25"), 0.12, 50.0),
         "b-mkt2": (0, d("0.00"), d("-5.00"), None, None),
         "c-mkt1": (1, d("10.00"), d("0.00"), 10.0, 60.0),
-        "brand_a": (12, d("401.00"), d("20.25"), 33.42, 17.58),
-        "marketplaces": (8, d("1.00"), d("-4.75"), 0.12, -450.0),
+        "Own sales": (5, d("407.00"), d("12.00"), 81.4, 15.48),
+        "Pilot": (9, d("8.00"), d("-2.75"), 0.89, -18.75),
         TOTAL: (13, d("408.00"), d("12.25"), 31.38, 15.56),
     }
 

@@ -30,7 +30,30 @@ def test_load_survives_stops_and_equals_full_load(spark, small_dir, tmp_path):
     loader.load(lines, extracts, batch_size=900)
     assert loader.load(lines, extracts, batch_size=900) == 0
     assert rows(loader.fact()) == rows(fact_from_lines(lines))
-    assert loader.manifest().count() == extracts.count()
+    assert loader.manifest().count() == lines.select("extract_id").distinct().count()
+
+
+def test_lines_that_arrive_after_their_extract(spark, make_lines, tmp_path):
+    from tests.conftest import DELIVERED, line
+    extracts = spark.createDataFrame([(1, DELIVERED), (2, DELIVERED)], "extract_id long, delivered_at timestamp")
+    all_lines = [line("a-shop", "A", day, extract_id=i, line_no=n) for i, n, day in
+                 [(1, 1, "2021-01-01"), (1, 2, "no date"), (1, 3, "2021-02-01"), (2, 1, "2021-01-02")]]
+    loader = ExtractLoader(spark, str(tmp_path / "late"))
+    for arrived, batches in ((1, 1), (3, 1), (3, 0), (4, 1)):
+        assert loader.load(make_lines(all_lines[:arrived]), extracts) == batches
+    assert rows(loader.fact()) == rows(fact_from_lines(make_lines(all_lines)))
+    assert loader.quarantine().count() == 1
+
+
+def test_repeated_merge_changes_nothing(spark, make_lines, tmp_path):
+    from tests.conftest import line
+    groups = spark.createDataFrame([("G", "a-shop")], "group_name string, channel string")
+    old, new = (make_lines([line("a-shop", "A", "2021-01-01", revenue=r, line_no=n)]) for n, r in ((1, 10.0), (2, 5.0)))
+    store = CubeStore(spark, str(tmp_path / "retried"))
+    store.append(cube_sums(fact_from_lines(old), groups), 0)
+    first = rows(store.merge(fact_from_lines(new), groups, 1))
+    assert rows(store.merge(fact_from_lines(new), groups, 1)) == first
+    assert {float(r.net_revenue) for r in store.current().collect()} == {15.0}
 
 
 def test_merge_equals_rebuild(spark, small_dir, tmp_path):
