@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpiforge.functions.metrics import margin_pct, to_cents
 
 
 def share_pct(part: Column, whole: Column) -> Column:
@@ -26,6 +27,29 @@ def band_mix(kpi_band: DataFrame) -> DataFrame:
                            share_pct(F.col("net_revenue"), whole).alias("share_pct"))
 
 
+def margin_trend(kpi_month: DataFrame) -> DataFrame:
+    """Each channel's monthly margin, and the margin of the sums over the month
+    and the two calendar months before it."""
+    month_no = F.year("month") * 12 + F.month("month")
+    quarter = Window.partitionBy("channel").orderBy(month_no).rangeBetween(-2, 0)
+    revenue, cost = (to_cents(F.sum(m).over(quarter)) for m in ("net_revenue", "cogs"))
+    return (kpi_month.select("channel", "is_group", "month", "margin_pct", revenue.alias("revenue"), cost.alias("cost"))
+                     .select("channel", "is_group", "month", "margin_pct",
+                             margin_pct(F.col("revenue"), F.col("cost")).alias("rolling_margin_pct")))
+
+
+def band_price_drift(kpi_band: DataFrame, price_bands: DataFrame) -> DataFrame:
+    """Revenue and cost per item of each price band and month, beside the band's
+    limits (null for a label that is not in the band list)."""
+    def per_item(amount: str) -> Column:
+        return F.try_divide(F.col(amount).cast("double"), F.col("item_count")).alias(
+            {"net_revenue": "revenue_per_item", "cogs": "cost_per_item"}[amount])
+
+    limits = price_bands.select("price_band", "lower_eur", "upper_eur")
+    return (kpi_band.select("price_band", "month", "item_count", per_item("net_revenue"), per_item("cogs"))
+                    .join(limits, "price_band", "left"))
+
+
 def channel_share(kpi_month: DataFrame) -> DataFrame:
     """Each leaf channel's share of the company's monthly net revenue.
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,22 +42,37 @@ def report_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_conformed(spark, base_dir, "report_requests", REPORT_REQUESTS_SCHEMA)
 
 
-def date_range(start=None, end=None, *ranges) -> Column | None:
-    """Predicate on ``sale_date`` for one or more inclusive ranges."""
+class DateFilter(NamedTuple):
+    """A condition on the parsed sale date, and a wider one on its raw text that the Parquet scan can apply."""
+
+    day: Column
+    text: Column
+
+
+def date_range(start=None, end=None, *ranges) -> DateFilter | None:
+    """Filter on ``sale_date`` for one or more inclusive ranges.
+
+    Valid dates begin with a four-digit year, so the years of a range bound the text.
+    """
     pairs = [(start, end), *ranges] if start is not None else list(ranges)
-    cond = None
+    days, texts = [], []
     for s, e in pairs:
-        c = F.col("sale_date").between(as_date(s), as_date(e))
-        cond = c if cond is None else cond | c
-    return cond
+        days.append(F.col("sale_date").between(as_date(s), as_date(e)))
+        texts.append((F.col("sale_date") >= F.year(as_date(s)).cast("string"))
+                     & (F.col("sale_date") < (F.year(as_date(e)) + 1).cast("string")))
+    return DateFilter(reduce(or_, days), reduce(or_, texts)) if days else None
 
 
-def fact(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
+def fact(spark: SparkSession, base_dir: str, where: DateFilter | None = None) -> DataFrame:
     """The typed, de-duplicated fact; ``where`` filters lines before de-duplication."""
-    return fact_from_lines(lines(spark, base_dir), where)
+    return _dated_fact(lines(spark, base_dir), where)
+
+
+def _dated_fact(raw: DataFrame, where: DateFilter | None) -> DataFrame:
+    return fact_from_lines(raw.where(where.text), where.day) if where else fact_from_lines(raw)
 
 
-def cube(spark: SparkSession, base_dir: str, where: Column | None = None,
+def cube(spark: SparkSession, base_dir: str, where: DateFilter | None = None,
          only_channels: Sequence[str] | None = None) -> DataFrame:
     """The cube, optionally restricted to some channel names and a date predicate.
 
@@ -71,7 +89,7 @@ def cube(spark: SparkSession, base_dir: str, where: Column | None = None,
                   .unionByName(spark.createDataFrame([(n,) for n in names], "channel string"))
                   .distinct())
         raw = raw.join(broadcast_if_small(wanted), "channel", "left_semi")
-    return build_cube(fact_from_lines(raw, where), g)
+    return build_cube(_dated_fact(raw, where), g)
 
 
 def latest_frame(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpiforge.operators import insights as ins
+from kpiforge.operators.cube import TOTAL
 from kpiforge.operators.kpi import kpi_by_grain, kpi_by_price_band
 from kpiforge.plans import common
 
@@ -24,6 +26,17 @@ def channel_share_of_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return ins.channel_share(kpi_by_grain(common.cube(spark, base_dir), "month"))
 
 
+def channel_margin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly and rolling three-month margin of every channel, to spot eroding ones."""
+    return ins.margin_trend(kpi_by_grain(common.cube(spark, base_dir), "month"))
+
+
+def band_price_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Company revenue and cost per item by price band and month against the band's limits."""
+    total = common.cube(spark, base_dir).where(F.col("channel") == TOTAL)
+    return ins.band_price_drift(kpi_by_price_band(total, "month"), common.price_bands(spark, base_dir))
+
+
 def monthly_yoy_all_channels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net revenue growth against the same month last year, every channel."""
     return ins.monthly_yoy(kpi_by_grain(common.cube(spark, base_dir), "month"))

@@ -61,3 +61,9 @@ def test_cube_plan_shape(spark, small_dir):
     assert text.count("Exchange hashpartitioning") == 4
     assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
     assert "SortAggregate" not in text
+
+
+def test_date_ranges_reach_the_scan(spark, small_dir):
+    text = plan(reports.compare_prior_year(spark, small_dir))
+    pushed = text.split("PushedFilters: ")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(sale_date" in pushed and "LessThan(sale_date" in pushed
