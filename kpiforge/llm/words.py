@@ -152,3 +152,4 @@ def slabs(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = S
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
