@@ -87,7 +87,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
     staying = (runs.without_known(lines, min_docs).groupBy("doc_id")
                .agg(F.array_sort(F.collect_set("line_no")).alias("staying")))
     split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carry).join(staying, "doc_id", "left")
-    all_lines = F.split("text", "\n")
+    # A column of its own, so that a text is split once and not for every line.
+    split = split.withColumn("all_lines", F.split("text", "\n"))
+    all_lines = F.col("all_lines")
     whole = F.col("doc_id").isNull()
     kept = F.when(whole, F.col("text")).otherwise(
         F.coalesce(F.array_join(F.transform("staying", lambda i: F.get(all_lines, i)), "\n"), F.lit("")))
