@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from kpiforge.session import checkpointed, new_run_dir
 
+# Lines that hold more than one part in so many of all shared lines are looked up in a broadcast table, which therefore
+# has fewer rows than this; every other line is rare enough to meet its copies in one task.
+MAX_FREQUENT = 1000
 _KEY = ["hash", "check"]
 _BLANKS = " \t\n\x0b\f\r"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -39,12 +42,20 @@ class LineRuns:
             level += 1
 
     def without_known(self, lines: DataFrame, min_docs: int = 1) -> DataFrame:
-        """The lines that no later document of the runs has, or whose text is in fewer than ``min_docs`` documents."""
+        """The lines that no later document of the runs has, or whose text is in fewer than ``min_docs`` documents.
+
+        Lines without a hash stay and are never shuffled by it.
+        """
         if not self.runs:
             return lines
-        known = self._merged([path for _, path in self.runs]).filter(F.col("n_docs") >= min_docs).alias("known")
-        same = [lines[name] == known[f"known.{name}"] for name in _KEY]
-        return lines.join(known, [*same, lines["doc_id"] < known["known.last_doc"]], "left_anti")
+        known = checkpointed(self._merged([path for _, path in self.runs]).filter(F.col("n_docs") >= min_docs)
+                             .select("n_docs", *[F.col(name).alias(f"known_{name}") for name in _KEY], "last_doc"))
+        held = known.agg(F.sum("n_docs")).first()[0] or 0
+        frequent = F.col("n_docs") * MAX_FREQUENT > held
+        later = [F.col(name) == F.col(f"known_{name}") for name in _KEY] + [F.col("doc_id") < F.col("last_doc")]
+        left = lines.filter(F.col("hash").isNotNull()).join(F.broadcast(known.filter(frequent)), later, "left_anti")
+        left = left.join(known.filter(~frequent), later, "left_anti")
+        return left.unionByName(lines.filter(F.col("hash").isNull()))
 
     def _merged(self, paths: list[str]) -> DataFrame:
         rows = self.spark.read.parquet(*paths)

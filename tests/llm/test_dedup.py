@@ -16,7 +16,10 @@ def by_id(df):
     return {row["doc_id"]: row for row in df.collect()}
 
 
-def test_shared_lines(docs, texts):
+@pytest.mark.parametrize("max_frequent", [1000, 0])
+def test_shared_lines(docs, texts, max_frequent, monkeypatch):
+    monkeypatch.setattr("kpiforge.llm.line_dedup.MAX_FREQUENT", max_frequent)
+
     def key(line):
         return line.strip(" \t\n\x0b\f\r").translate(FOLD)
 
