@@ -15,7 +15,7 @@ summing, at every level, and ratios come from the rounded sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import MEASURES, MONEY, finish_measures, from_micro, sum_measures, to_micro, with_ratios
@@ -50,13 +50,14 @@ def member_groups(groups: DataFrame) -> DataFrame:
 _TARGET = "array<struct<target:string,is_group:boolean>>"
 
 
-def cube_targets(lines: DataFrame, groups: DataFrame) -> DataFrame:
+def cube_targets(lines: DataFrame, groups: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each line once per cube key it feeds: its own channel (leaf) and, when
     it has a band, TOTAL and every group it is a member of.
 
     Lines are joined to one small row per member channel (an array of its
     groups) and exploded, so a line is never repeated per membership before
-    the map-side partial aggregation collapses it.
+    the map-side partial aggregation collapses it. ``keep`` names further
+    columns to carry along.
     """
     with_groups = lines.join(member_groups(groups), "channel", "left")
     banded = F.col("price_band").isNotNull()
@@ -67,9 +68,9 @@ def cube_targets(lines: DataFrame, groups: DataFrame) -> DataFrame:
                      F.transform("groups", lambda g: F.struct(g.alias("target"), F.lit(True).alias("is_group")))) \
                .otherwise(F.array().cast(_TARGET))
     return (with_groups.select(F.explode(F.concat(own, total, grouped)).alias("t"),
-                               "price_band", "sale_date", *MEASURES)
+                               "price_band", "sale_date", *MEASURES, *keep)
                        .select(F.col("t.target").alias("channel"), F.col("t.is_group").alias("is_group"),
-                               "price_band", "sale_date", *MEASURES))
+                               "price_band", "sale_date", *MEASURES, *keep))
 
 
 def total_sums(fact: DataFrame) -> DataFrame:
@@ -115,6 +116,29 @@ def cube_sums(fact: DataFrame, groups: DataFrame) -> DataFrame:
                           else F.coalesce(F.col(m), F.lit(0))).alias(m) for m in MEASURES])
 
 
+def cube_history(fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every state each cube row has had: cube columns plus ``valid_from`` and
+    ``valid_to``, the deliveries that brought the state and ended it.
+
+    The cube as it stood before a moment ``t`` is the rows with ``valid_from``
+    before ``t`` and ``valid_to`` null or not before ``t``; the present cube is
+    the rows without ``valid_to``. A line without a delivery time comes last.
+    """
+    micro = fact.select("channel", "price_band", "sale_date",
+                        F.coalesce("extracted_at", F.lit("9999-12-31").cast("timestamp")).alias("valid_from"),
+                        *[to_micro(F.col(m)).alias(m) if m in MONEY else F.col(m) for m in MEASURES])
+    key = ["channel", "is_group", "price_band", "sale_date"]
+    added = (cube_targets(micro, groups, keep=("valid_from",)).groupBy(*key, "valid_from")
+             .agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MEASURES]))
+    in_order = Window.partitionBy(*key).orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = added.select(*key, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"),
+                          *[F.sum(m).over(so_far).alias(m) for m in MEASURES])
+    exact = states.select(*key, "valid_from", "valid_to",
+                          *[from_micro(F.col(m)).alias(m) if m in MONEY else F.col(m) for m in MEASURES])
+    return with_ratios(exact.select(*key, "valid_from", "valid_to", *finish_measures(exact)))
+
+
 def finish_sums(sums: DataFrame) -> DataFrame:
     """Cube rows from exact sums carrying their own ``is_group`` column."""
     return finish(sums, F.col("is_group"))
@@ -139,7 +163,6 @@ def channel_group_rollup(fact: DataFrame, groups: DataFrame) -> DataFrame:
 def dimension_values(cube: DataFrame) -> DataFrame:
     """Channel names (leaves, groups, TOTAL) and non-null bands a report can ask for,
     numbered per dimension in binary code-point order (one pass over the cube)."""
-    from pyspark.sql import Window
     pairs = F.array(F.struct(F.lit("channel").alias("dimension"), F.col("channel").alias("value")),
                     F.struct(F.lit("price_band").alias("dimension"), F.col("price_band").alias("value")))
     values = (cube.select(F.explode(pairs).alias("p")).select("p.*")

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.metrics import margin_pct, to_cents
+from kpiforge.functions.metrics import CENTS, margin_pct, to_cents
+from kpiforge.functions.periods import prior_window
 
 
 def share_pct(part: Column, whole: Column) -> Column:
@@ -84,3 +85,29 @@ def daily_revenue_quantiles(kpi_day: DataFrame, accuracy: int = 10_000) -> DataF
     out = kpi_day.groupBy("channel").agg(F.count(F.lit(1)).alias("days"), q.alias("_q"))
     return out.select("channel", "days", *[F.col("_q")[i].cast("decimal(18,2)").alias(n)
                                            for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def revenue_change_drivers(cube: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Why each channel's revenue changed against the prior-year window, by price band.
+
+    The volume effect is what the change in items sold would have brought at last
+    year's revenue per item; the price effect is the rest. Without items on either
+    side there is no price to compare, and the whole change counts as volume.
+    """
+    day = F.col("sale_date")
+    in_current, in_prior = day.between(start, end), day.between(*prior_window(start, end, "prior_year"))
+
+    def total(inside: Column, measure: str) -> Column:
+        return F.coalesce(F.sum(F.when(inside, F.col(measure))), F.lit(0))
+
+    sums = (cube.where(~F.col("is_group") & (in_current | in_prior)).groupBy("channel", "price_band")
+                .agg(*[total(inside, m).cast(CENTS if m == "net_revenue" else "bigint").alias(f"{period}_{m}")
+                       for m in ("net_revenue", "item_count")
+                       for period, inside in (("cur", in_current), ("prior", in_prior))]))
+    change = (F.col("cur_net_revenue") - F.col("prior_net_revenue")).cast("decimal(19,2)")
+    items, prior_items = F.col("cur_item_count"), F.col("prior_item_count")
+    per_item = F.try_divide(F.col("prior_net_revenue").cast("double"), prior_items)
+    volume = (F.when((items <= 0) | (prior_items <= 0), change.cast("double"))
+               .otherwise((items - prior_items) * per_item))
+    return (sums.withColumn("change", change).withColumn("volume_effect", volume)
+                .withColumn("price_effect", F.col("change").cast("double") - F.col("volume_effect")))

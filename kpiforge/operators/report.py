@@ -9,13 +9,15 @@ of series.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.metrics import finish_measures, metric_column, sum_measures, with_ratios
+from kpiforge.functions.metrics import DEFAULT_METRIC, finish_measures, metric_column, sum_measures, with_ratios
 from kpiforge.functions.periods import as_date, bucket, prior_window
+from kpiforge.operators.cube import TOTAL
 from kpiforge.session import checkpointed
 
 Windows = dict[str, tuple[Column, Column]]
@@ -91,6 +93,22 @@ def kpi_report(cube: DataFrame, channels: Sequence[str], bands: Sequence[str] |
                         *[metric_column(m).alias(m) for m in metric_names])
 
 
+def default_report(cube: DataFrame, latest: dt.date, channels: Sequence[str] | None = None,
+                   metrics: Sequence[str] | None = None, start: dt.date | None = None, end: dt.date | None = None,
+                   grain: str = "day", comparison: str | None = None) -> DataFrame:
+    """The dashboard table for whatever the user has chosen so far.
+
+    Without a choice it shows the company's net revenue by day, for the month
+    to date. ``latest`` is the latest day with sales. A range that starts after
+    its end raises ``ValueError``.
+    """
+    end = end or latest
+    start = start or end.replace(day=1)
+    if start > end:
+        raise ValueError(f"the range starts on {start}, after its end on {end}")
+    return kpi_report(cube, channels or [TOTAL], None, metrics or [DEFAULT_METRIC], start, end, grain, comparison)
+
+
 def position_in(values: Sequence[str], col: Column) -> Column:
     """1-based position of ``col`` in the literal list ``values`` (first match)."""
     return F.array_position(F.array(*[F.lit(v) for v in dict.fromkeys(values)]), col).cast("int")

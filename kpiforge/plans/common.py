@@ -76,15 +76,16 @@ def cube(spark: SparkSession, base_dir: str, where: DateFilter | None = None,
          only_channels: Sequence[str] | None = None) -> DataFrame:
     """The cube, optionally restricted to some channel names and a date predicate.
 
-    With ``only_channels`` (and no TOTAL among them) only the lines of the named
-    leaves and of the named groups' members are read, and only those groups are
-    rolled up; the rows of the named channels are the same as in the full cube.
+    With ``only_channels`` only the named groups are rolled up and, unless TOTAL
+    is among the names, only the lines of the named leaves and of the named groups'
+    members are read; the rows of the named channels are the same as in the full cube.
     """
     g = groups(spark, base_dir)
     raw = lines(spark, base_dir)
-    if only_channels is not None and TOTAL not in only_channels:
-        names = list(dict.fromkeys(only_channels))
+    names = list(dict.fromkeys(only_channels or []))
+    if names:
         g = g.where(F.col("group_name").isin(names))
+    if names and TOTAL not in names:
         wanted = (resolve_members(g).select("channel")
                   .unionByName(spark.createDataFrame([(n,) for n in names], "channel string"))
                   .distinct())

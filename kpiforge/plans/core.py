@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.periods import month_to_date, utc_moment, year_to_date
 from kpiforge.operators import cube as cube_ops
+from kpiforge.operators import repair
 from kpiforge.operators.kpi import kpi_by_grain, kpi_by_price_band as band_kpis, kpi_by_weekday as weekday_kpis
 from kpiforge.plans import common
-from kpiforge.session import new_run_dir
+from kpiforge.session import checkpointed, new_run_dir
 from kpiforge.sources import extract as ex
 
 
@@ -25,6 +26,17 @@ def rejected_extract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ex.rejected_from_lines(common.lines(spark, base_dir))
 
 
+def repair_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Put misspelt channels, price bands and dates right where the master tables leave no doubt; store the fact
+    with the repaired lines in it, and the lines beyond repair with their reason."""
+    out = new_run_dir(spark, "repair")
+    lines = checkpointed(repair.repaired_lines(common.lines(spark, base_dir), common.channels(spark, base_dir),
+                                               common.price_bands(spark, base_dir)))
+    ex.write_rejected(repair.beyond_repair(lines), f"{out}/quarantine")
+    ex.write_fact(repair.repaired_fact(lines), f"{out}/fact")
+    return spark.read.parquet(f"{out}/fact").select(*ex.FACT_COLUMNS, "repaired")
+
+
 def build_sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the daily KPI cube, store it partitioned by sale month, return it."""
     out = new_run_dir(spark, "cube")

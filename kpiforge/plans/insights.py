@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiforge.functions.periods import prior_window
 from kpiforge.operators import insights as ins
 from kpiforge.operators.cube import TOTAL
 from kpiforge.operators.kpi import kpi_by_grain, kpi_by_price_band
@@ -45,3 +46,11 @@ def monthly_yoy_all_channels(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of each channel's daily net revenue."""
     return ins.daily_revenue_quantiles(kpi_by_grain(common.cube(spark, base_dir), "day"))
+
+
+def revenue_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-to-date revenue change of every selling channel by price band: more items, or a higher price."""
+    latest = common.latest_sale_date(spark, base_dir)
+    start = F.trunc(latest, "year")
+    where = common.date_range(start, latest, prior_window(start, latest, "prior_year"))
+    return ins.revenue_change_drivers(common.cube(spark, base_dir, where), start, latest)

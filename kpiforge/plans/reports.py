@@ -8,6 +8,8 @@ named channels and the members of the named groups.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,14 @@ def cube_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.cube_slice(_cube(spark, base_dir, chans, start, end), chans, " 0-10€", start, end)
 
 
+def opening_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a user sees before choosing anything: daily company revenue of the month to date."""
+    # Without any sale there is no latest day, and every range is as empty as this one.
+    latest = common.latest_frame(spark, base_dir).first()["latest_date"] or dt.date(1970, 1, 1)
+    cube = _cube(spark, base_dir, ["TOTAL"], latest.replace(day=1), latest)
+    return rep.default_report(cube, latest).select("channel", F.col("bucket").alias("day"), "net_revenue")
+
+
 def kpi_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily net revenue of harbek-shop in band ' 0-10€', January to February 2024."""
     chans, start, end = ["harbek-shop"], "2024-01-01", "2024-02-29"

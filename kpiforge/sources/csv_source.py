@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.sources.extract import EXTRACT_LINE_SCHEMA
+from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, RAW_MEASURES, is_valid_line, parsed_sale_date,
+                                      rejection_reason, typed_measure)
 
 # Header names of the source file and the extract-line column each becomes.
 SOURCE_COLUMNS = {
@@ -33,29 +34,45 @@ SOURCE_COLUMNS = {
 }
 
 
+_TEXT = ("channel", "price_band", "sale_date", "quarter", "month", "weekday")
+# A field in quotes can hold the separator, a doubled quote or a line break; blanks belong to the field.
+CSV_FORMAT = {"header": "true", "sep": ";", "encoding": "UTF-8", "quote": '"', "escape": '"', "emptyValue": "",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """All records of the files with typed extract-line columns, and the file each is from."""
+    raw = spark.read.options(**CSV_FORMAT).option("multiLine", "true").option("enforceSchema", "false").csv(path)
+    missing = [c for c in SOURCE_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
+    types = {f.name: f.dataType for f in EXTRACT_LINE_SCHEMA.fields}
+    fields = {dst: F.nullif(F.col(f"`{src}`"), F.lit("")) for src, dst in SOURCE_COLUMNS.items()}
+    return raw.select(*[(text if dst in _TEXT else F.trim(text).cast(types[dst])).alias(dst) for dst, text in fields.items()],
+                      F.col("_metadata.file_path").alias("_file"))
+
+
 def read_sales_csv(spark: SparkSession, path: str, extracted_at: str | None = None) -> DataFrame:
     """Read one or more ';'-separated sales files as extract lines.
 
     Each file is one extract: ``extract_id`` is a stable hash of its path and
     ``line_no`` the data line's number in the file, from 1. Cells keep their
-    white space (a band label's leading space belongs to it).
+    white space (a band label's leading space belongs to it). Files read
+    together must have the same header.
     """
-    raw = (spark.read.option("header", "true").option("sep", ";").option("encoding", "UTF-8")
-                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-                .csv(path))
-    missing = [c for c in SOURCE_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
-    types = {f.name: f.dataType for f in EXTRACT_LINE_SCHEMA.fields}
-    picked = raw.select(*[F.col(f"`{src}`").alias(dst) for src, dst in SOURCE_COLUMNS.items()],
-                        F.col("_metadata.file_path").alias("_file"),
-                        F.monotonically_increasing_id().alias("_pos"))
     in_file = Window.partitionBy("_file").orderBy("_pos")
     when = F.to_timestamp(F.lit(extracted_at)) if extracted_at else F.current_timestamp()
-    return picked.select(
-        *[(F.trim(F.col(dst)).cast(types[dst]) if dst not in ("channel", "price_band", "sale_date",
-                                                               "quarter", "month", "weekday")
-           else F.col(dst)).alias(dst) for dst in SOURCE_COLUMNS.values()],
-        F.xxhash64("_file").alias("extract_id"),
-        F.row_number().over(in_file).cast("int").alias("line_no"),
-        when.alias("extracted_at"))
+    return _records(spark, path).withColumn("_pos", F.monotonically_increasing_id()).select(
+        *SOURCE_COLUMNS.values(), F.xxhash64("_file").alias("extract_id"),
+        F.row_number().over(in_file).cast("int").alias("line_no"), when.alias("extracted_at"))
+
+
+def import_sales_csv(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """Typed daily sales of all valid records below ``path``; the others are written to ``quarantine_path`` with the
+    reason. Every record counts, equal ones too, so that no record needs a number and nothing is shuffled."""
+    records = _records(spark, path)
+    reason = rejection_reason(F.col("sale_date"), F.col("channel"))
+    records.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
+    return (records.where(is_valid_line(F.col("sale_date"), F.col("channel")))
+                   .select("channel", "price_band", parsed_sale_date(F.col("sale_date")).alias("sale_date"),
+                           *[typed_measure(m) for m in RAW_MEASURES]))
