@@ -7,6 +7,8 @@
 3. Bands of bins give buckets. A bucket links its members to two of them instead of to each other: the member that
    meets most others over all buckets, and one chosen by hash. Edges so grow with bucket sizes, not their squares.
 4. Links are confirmed on the full sets, and connected classes form a group.
+5. Where a bucket still holds several groups, as with documents built on one template, all its pairs between groups are
+   compared by their sketches, and on the full sets where these may reach the similarity.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ from kpiforge.session import checkpointed
 
 BINS = 512
 BAND_BINS = 8
+# Sketches estimate a similarity to within 2 points (standard deviation); a pair so far below the limit isn't looked at further.
+MARGIN_PERCENT = 20
+# Members of one bucket that a task compares at once; larger buckets are dealt to several tasks.
+BLOCK = 500
 _BIN_BITS = BINS.bit_length() - 1
 # The bin that an empty bin looks at on each try; after these tries it takes the next full one.
 _LOOKS = np.random.default_rng(5).integers(0, BINS, (64, BINS))
@@ -108,8 +114,8 @@ def candidate_edges(members: DataFrame) -> DataFrame:
             .select(F.greatest("hub", "doc_id").alias("doc_id"), F.least("hub", "doc_id").alias("hub")).distinct())
 
 
-def confirmed_links(docs: DataFrame, edges: DataFrame, words: int, percent: int) -> DataFrame:
-    """The edges ``a, b`` whose full shingle sets reach ``percent`` of their union."""
+def _with_shingles(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``doc_id, shingles`` of the documents in ``nodes(doc_id)``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches):
@@ -120,9 +126,13 @@ def confirmed_links(docs: DataFrame, edges: DataFrame, words: int, percent: int)
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(at), pa.array(values))], ["doc_id", "shingles"])
 
     # The documents to compare grow with the corpus, so that they are never broadcast.
-    nodes = edges.select("doc_id").union(edges.select("hub")).distinct().hint("merge")
-    sets = checkpointed(docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi")
-                        .mapInArrow(collect, "doc_id long, shingles array<long>"))
+    return (docs.select("doc_id", "text").join(nodes.distinct().hint("merge"), "doc_id", "left_semi")
+            .mapInArrow(collect, "doc_id long, shingles array<long>"))
+
+
+def confirmed_links(docs: DataFrame, edges: DataFrame, words: int, percent: int) -> DataFrame:
+    """The edges ``a, b`` whose full shingle sets reach ``percent`` of their union."""
+    sets = checkpointed(_with_shingles(docs, edges.select("doc_id").union(edges.select("hub")), words))
     both = (edges.join(sets.withColumnRenamed("shingles", "own"), "doc_id")
             .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("other")), "hub"))
     common = F.size(F.array_intersect("own", "other"))
@@ -131,11 +141,50 @@ def confirmed_links(docs: DataFrame, edges: DataFrame, words: int, percent: int)
             .filter(F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent).select("a", "b"))
 
 
+def links_between_groups(docs: DataFrame, members: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the groups within each bucket as far as any pair of their members reaches ``percent``.
+
+    ``groups(node, component)`` lacks the documents that are alone.
+    """
+    least = BINS * (percent - MARGIN_PERCENT) / 100
+    grouped = checkpointed(members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                           .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    # The stars have compared the members of a bucket of two.
+    mixed = (grouped.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("size > 2 and low < high").select("bucket", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    open_members = checkpointed(grouped.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
+    placed = (open_members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("bucket", "doc_id", "component", "block", F.least("block", "other").alias("first_block"),
+                      F.greatest("block", "other").alias("last_block")))
+
+    def link(rows: pa.Table) -> pa.Table:
+        ids, group, block = (rows.column(name).to_numpy().copy() for name in ("doc_id", "component", "block"))
+        sets = [s.values.to_numpy().view(np.uint64) for s in rows.column("shingles")]
+        bins = mix(sketches(sets)).astype(np.uint8)
+        one_block = rows.column("first_block")[0] == rows.column("last_block")[0]
+        found = []
+        for i in range(len(ids) - 1):
+            apart = group[i + 1 :] != group[i]
+            others = i + 1 + np.flatnonzero(apart if one_block else apart & (block[i + 1 :] != block[i]))
+            for j in others[np.count_nonzero(bins[others] == bins[i], axis=1) >= least].tolist():
+                if group[i] == group[j]:
+                    continue
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if common * 100 >= (len(sets[i]) + len(sets[j]) - common) * percent:
+                    found.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return (placed.join(_with_shingles(docs, open_members.select("doc_id"), words), "doc_id")
+            .groupBy("bucket", "first_block", "last_block").applyInArrow(link, "a long, b long"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by ``percent`` of their union or more.
 
     ``percent`` is 80 or more: there the bands miss a pair in 100,000 at most, and a missed pair matters only if no
-    other document connects the two.
+    other document connects the two. Every pair that shares a band is compared unless its documents are linked already.
 
     ``docs`` has a unique, non-null integer ``doc_id`` and ``text``; other columns are ignored. A-Z count as a-z. A text
     shorter than a shingle is one shingle; a null or empty text, or one without words, has none and is alone.
@@ -150,7 +199,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = (sketched.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", F.explode("bands").alias("bucket")))
     edges = checkpointed(candidate_edges(members))
-    groups = connected_components(confirmed_links(docs, edges, words, percent))
+    links = checkpointed(confirmed_links(docs, edges, words, percent))
+    further = links_between_groups(docs, members, connected_components(links), words, percent)
+    groups = connected_components(links.union(further))
     named = (classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select(*key, F.coalesce("component", "first_id").alias("component_id")))
     component = F.coalesce("component_id", "doc_id").alias("component_id")

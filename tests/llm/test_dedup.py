@@ -74,6 +74,17 @@ def test_near_duplicates(docs, texts, percent):
         i: (g, len(sets[i]), g == i) for i, g in group.items()}
 
 
+@pytest.mark.parametrize("block", [500, 40])
+def test_near_duplicates_within_a_template(spark, block, monkeypatch):
+    """Made-up documents on one template share 84.8 % of their shingles, and each has one near copy at 85.6 %."""
+    monkeypatch.setattr("kpiforge.llm.near_duplicates.BLOCK", block)
+    template = " ".join(f"t{i}" for i in range(182))
+    texts = {i: " ".join(f"own{i}x{j}" for j in range(15)) + f" {template} end{i % 200}" for i in range(400)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = by_id(near_duplicate_groups(docs, 5, 85))
+    assert {i: row.component_id for i, row in got.items()} == {i: i % 200 for i in texts}
+
+
 def test_empty_tables(no_docs):
     for result in (drop_shared_lines(no_docs), remove_repeated_passages(no_docs), near_duplicate_groups(no_docs)):
         assert result.count() == 0
