@@ -18,8 +18,10 @@ from kpiforge.llm.words import slabs
 
 MAX_DEPTH = 100  # deeper elements become neighbours; their text stays
 
+# A name and perhaps its value. Only where a value begins does a quote open a string.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+"""
 # A comment, a declaration, or a tag with its attributes; each may run to the end of the page.
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z))""", re.S)
+_TAG = re.compile(rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([A-Za-z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)(?:>|\Z))", re.S)
 _HIDDEN_BY = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
