@@ -147,6 +147,12 @@ def _rendered(element: Element) -> list[str]:
     return layout.done()
 
 
+def _together(children: list[Element | str]) -> Element:
+    block = Element("div")
+    block.children = children
+    return block
+
+
 def _table_rows(table: Element) -> Iterator[Element]:
     for child in table.children:
         if isinstance(child, Element) and child.visible:
@@ -154,14 +160,18 @@ def _table_rows(table: Element) -> Iterator[Element]:
                 yield from _table_rows(child)
             else:
                 yield child
+        elif isinstance(child, str) and table.tag in ROW_GROUPS and child.strip():
+            yield _together([child])
 
 
 def _table(table: Element) -> list[str]:
-    """Cells side by side in columns as wide as their longest line; anything else keeps its place between rows."""
+    """Cells side by side in columns as wide as their longest line; anything else keeps its place between rows, or follows its row."""
     rows = []
     for row in _table_rows(table):
         cells = [c for c in row.children if isinstance(c, Element) and c.visible and c.tag in CELLS] if row.tag == "tr" else []
         rows.append([_rendered(cell) for cell in cells] if cells else [_rendered(row)])
+        if cells and (beside := _rendered(_together([c for c in row.children if isinstance(c, str) or c.tag not in CELLS]))):
+            rows.append([beside])
     loose = [child for child in table.children if isinstance(child, str) and child.strip()]
     columns = max((len(row) for row in rows), default=0)
     widths = [max((len(line) for row in rows if len(row) > 1 and i < len(row) for line in row[i]), default=0) for i in range(columns)]
