@@ -7,7 +7,8 @@ paragraphs apart, list items marked and the cells of a table in columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 
 from kpiforge.llm.words import slabs
 
-MAX_DEPTH = 100  # deeper elements become neighbours; their text stays
-
 # A name and perhaps its value. Only where a value begins does a quote open a string.
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)?+"""
 # A comment, a declaration, or a tag with its attributes; each may run to the end of the page.
@@ -54,10 +53,14 @@ def build_tree(html: str) -> Element:
     """The page's elements and texts. Unknown end tags are ignored; open elements end with their parent."""
     root = Element("html")
     stack = [root]
+    opened = Counter()  # spares a look through a deep stack for what isn't there
 
     def end(tags: set[str] | frozenset[str], scope: set[str] | frozenset[str]) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in tags:
+                opened.subtract(element.tag for element in stack[i:])
                 del stack[i:]
                 return
             if stack[i].tag in scope:
@@ -84,8 +87,9 @@ def build_tree(html: str) -> Element:
             close = re.compile(f"</{re.escape(tag)}", re.I).search(html, at)
             element.children.append(unescape(html[at : close.start() if close else len(html)]))
             at = close.start() if close else len(html)
-        if tag not in VOID and len(stack) < MAX_DEPTH:
+        if tag not in VOID:
             stack.append(element)
+            opened[tag] += 1
     if at < len(html):
         stack[-1].children.append(unescape(html[at:]))
     return root
@@ -141,9 +145,22 @@ class Layout:
         return self.lines
 
 
-def _rendered(element: Element) -> list[str]:
+def _finished(step: Generator) -> list[str]:
+    """The result of a step that yields the steps it waits for; pages may nest deeper than Python calls can."""
+    waiting, result = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as end:
+            waiting.pop()
+            result = end.value
+    return result
+
+
+def _rendered(element: Element) -> Generator:
     layout = Layout()
-    _write(element, layout, False)
+    yield _write(element, layout, False)
     return layout.done()
 
 
@@ -164,13 +181,16 @@ def _table_rows(table: Element) -> Iterator[Element]:
             yield _together([child])
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element) -> Generator:
     """Cells side by side in columns as wide as their longest line; anything else keeps its place between rows, or follows its row."""
     rows = []
     for row in _table_rows(table):
         cells = [c for c in row.children if isinstance(c, Element) and c.visible and c.tag in CELLS] if row.tag == "tr" else []
-        rows.append([_rendered(cell) for cell in cells] if cells else [_rendered(row)])
-        if cells and (beside := _rendered(_together([c for c in row.children if isinstance(c, str) or c.tag not in CELLS]))):
+        written = []
+        for cell in cells or [row]:
+            written.append((yield _rendered(cell)))
+        rows.append(written)
+        if cells and (beside := (yield _rendered(_together([c for c in row.children if isinstance(c, str) or c.tag not in CELLS])))):
             rows.append([beside])
     loose = [child for child in table.children if isinstance(child, str) and child.strip()]
     columns = max((len(row) for row in rows), default=0)
@@ -182,7 +202,7 @@ def _table(table: Element) -> list[str]:
     return lines
 
 
-def _write(element: Element, layout: Layout, literal: bool) -> None:
+def _write(element: Element, layout: Layout, literal: bool) -> Generator:
     number = 0
     for child in element.children:
         if isinstance(child, str):
@@ -192,27 +212,27 @@ def _write(element: Element, layout: Layout, literal: bool) -> None:
         elif child.tag == "br":
             layout.end_line() if layout.line else layout.end_line(2)
         elif child.tag == "table":
-            layout.rows(_table(child), 2)
+            layout.rows((yield _table(child)), 2)
             layout.end_line(2)
         elif child.tag == "li":
             number += 1
             mark = f"{number}. " if element.tag == "ol" else "- "
-            lines = _rendered(child)
+            lines = yield _rendered(child)
             layout.rows([(mark if i == 0 else " " * len(mark)) + line if line else "" for i, line in enumerate(lines)], 1)
         elif child.tag in BLOCKS:
             spacing = 2 if child.tag in PARAGRAPHS and element.tag != "li" else 1
             layout.end_line(spacing)
-            _write(child, layout, literal or child.tag == "pre")
+            yield _write(child, layout, literal or child.tag == "pre")
             layout.end_line(spacing)
         else:
             if child.tag in CELLS:
                 layout.text(" ")
-            _write(child, layout, literal)
+            yield _write(child, layout, literal)
 
 
 def visible_text(html: str) -> str:
     """The page's visible text; paragraphs are a blank line apart."""
-    return "\n".join(_rendered(build_tree(html))).strip("\n")
+    return "\n".join(_finished(_rendered(build_tree(html)))).strip("\n")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
