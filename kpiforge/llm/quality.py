@@ -30,9 +30,10 @@ class Band:
     min_entropy: float = 4.0
 
 
-#: By language; any other language, or none, has the band of the empty name.
-BANDS = {"en": Band(1.78, min_entropy=5.0), "de": Band(1.78, min_entropy=5.0), "fr": Band(1.6, min_entropy=5.0),
-         "es": Band(1.6, min_entropy=5.0), "": Band()}
+#: By language; any other language, or none, has the band of the empty name. The floors are set on 1,707 labelled documents,
+#: so that at most 1 % of the good ones have fewer characters per token and 0.5 % a lower entropy.
+BANDS = {"en": Band(2.11, min_entropy=5.77), "de": Band(2.11, min_entropy=5.8),
+         "fr": Band(1.87, min_entropy=5.75), "es": Band(1.83, min_entropy=5.8), "": Band()}
 
 _MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
              "chars_per_token": "double", "byte_share": "double", "token_entropy": "double", "base_failed": "boolean",

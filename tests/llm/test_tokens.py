@@ -76,3 +76,12 @@ def test_quality(docs, texts, no_docs):
     kept = keep_good_documents(docs, model, {"": Band(min_chars_per_token=0.5, min_entropy=1.0)})
     assert kept.columns == docs.columns and 0 < kept.count() < len(texts)
     assert document_quality(no_docs, model).count() == 0
+
+
+def test_bands_tell_labelled_documents_apart(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    judged = document_quality(spark.read.parquet(f"{base}/documents.parquet"), tokenizer_path("piece_bpe_32k.model"))
+    rows = judged.filter("not base_failed").join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").collect()
+    rejected = {quality: [not row.kept for row in rows if row.quality == quality] for quality in (0, 1)}
+    assert sum(rejected[0]) > 0.5 * len(rejected[0])
+    assert sum(rejected[1]) < 0.03 * len(rejected[1])
