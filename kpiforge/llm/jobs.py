@@ -17,6 +17,7 @@ from kpiforge.llm.packing import pack_documents
 from kpiforge.llm.personal_data import EXACT, KINDS, personal_data
 from kpiforge.llm.quality import document_quality
 from kpiforge.llm.repeated_passages import remove_repeated_passages
+from kpiforge.llm.resampling import resampling_ranks
 from kpiforge.llm.secret_scan import BASE_RULES, RULES, SecretLedger, document_secrets
 from kpiforge.llm.spans import spans_text
 from kpiforge.llm.token_counts import document_token_counts
@@ -97,3 +98,8 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     ledger = SecretLedger(spark, new_run_dir(spark, "secret-ledger"))
     found = document_secrets(_table(spark, base_dir, "documents"), ledger)
     return found.select("doc_id", *_digest("secrets", [rule.name for rule in BASE_RULES], [rule.name for rule in RULES]))
+
+
+def importance_resampling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents scored by likeness to the benchmark's texts, with 5 % of those of 20 words or more drawn."""
+    return resampling_ranks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), percent=5, min_words=20)
