@@ -16,6 +16,7 @@ from kpiforge.llm.near_duplicates import near_duplicate_groups
 from kpiforge.llm.packing import pack_documents
 from kpiforge.llm.personal_data import EXACT, KINDS, personal_data
 from kpiforge.llm.quality import document_quality
+from kpiforge.llm.quality_classifier import quality_scores
 from kpiforge.llm.repeated_passages import remove_repeated_passages
 from kpiforge.llm.resampling import resampling_ranks
 from kpiforge.llm.secret_scan import BASE_RULES, RULES, SecretLedger, document_secrets
@@ -103,3 +104,11 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def importance_resampling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents scored by likeness to the benchmark's texts, with 5 % of those of 20 words or more drawn."""
     return resampling_ranks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), percent=5, min_words=20)
+
+
+def learned_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned quality of each document; a fifth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, base_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = quality_scores(_table(spark, base_dir, "documents"), labels, threshold=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
