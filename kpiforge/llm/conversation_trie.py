@@ -144,11 +144,10 @@ def _split_in_tasks(nodes: DataFrame, task_nodes: int) -> DataFrame:
 def subtree_totals(nodes: DataFrame, steps: DataFrame, task_nodes: int = TASK_NODES) -> DataFrame:
     """Sums of ``n_leaves`` and ``saved_tokens`` over the subtree of each node, as ``conv_id, depth`` and these.
 
-    ``nodes`` has ``conv_id, depth`` (together unique), ``parent_conv_id``, its ``weight`` (of the whole subtree) and both values.
+    ``nodes`` has ``conv_id, depth`` (together unique), ``parent_conv_id``, its ``weight`` (of the whole subtree), both values and
+    ``part``, the component: at first the same for all nodes, with a depth of 0, and later named for its top.
     """
-    # A component is named for its top; only the whole trie's has depth 0.
-    whole = F.struct(*[F.lit(0).cast("long").alias(name) for name in ("conv_id", "depth")]).alias("part")
-    nodes, added, paths = nodes.select("*", whole), [], None
+    added, paths = [], None
     while True:
         large = nodes.groupBy("part").agg(F.count("*").alias("n"), F.max("weight").alias("all")).filter(F.col("n") > task_nodes)
         # The deepest node that holds at least half of a component's weight.
@@ -208,9 +207,11 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     children = (found.filter("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("parent_high").alias("high"),
                                                   F.col("parent_low").alias("low")).agg(F.count("*").alias("n_children")))
     n_children = F.coalesce("n_children", F.lit(0).cast("long"))
+    whole = F.struct(*[F.lit(0).cast("long").alias(name) for name in ("conv_id", "depth")])
     nodes = checkpointed(joined.join(children, _KEY, "left").join(ends_digests(steps), _KEY, "left").withColumns({
         "n_children": n_children, "n_leaves": (n_children == 0).cast("long"),
-        "saved_tokens": (F.col("n_convs") - 1) * F.col("n_bytes"), "ends_sha256": F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))}))
-    totals = subtree_totals(nodes.select("conv_id", "parent_conv_id", *_KEY, "weight", *_VALUES), steps, task_nodes)
+        "saved_tokens": (F.col("n_convs") - 1) * F.col("n_bytes"), "ends_sha256": F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)),
+        "part": whole}))
+    totals = subtree_totals(nodes.select("conv_id", "parent_conv_id", *_KEY, "weight", "part", *_VALUES), steps, task_nodes)
     return nodes.drop(*_VALUES).join(totals, ["conv_id", "depth"]).select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_VALUES, "ends_sha256")

@@ -84,7 +84,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
     the last document every copy of a line stays. Repeated rows of one id count as one document; a row without an id
     loses nothing. Documents enter the runs in ``batches`` batches, dealt by id.
 
-    Returns ``doc_id, n_lines`` (before), ``n_dropped``, ``kept_text`` and the columns named in ``carry``.
+    Returns ``doc_id, n_lines`` (before), ``n_dropped`` and ``kept_text``, and with ``carry`` the columns named there as fields
+    of ``carried``.
     """
     spark = docs.sparkSession
     hashes = {"hash": F.xxhash64("key"), "check": F.xxhash64(F.lit("check"), "key")}
@@ -97,7 +98,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
         runs.add(keyed.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch).select("doc_id", *_KEY))
     staying = (runs.without_known(lines, min_docs).groupBy("doc_id")
                .agg(F.array_sort(F.collect_set("line_no")).alias("staying")))
-    split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carry).join(staying, "doc_id", "left")
+    # One column for all that is carried, so that names can't clash.
+    carried = [F.struct(*[F.col(f"`{name}`") for name in carry]).alias("carried")] if carry else []
+    split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carried).join(staying, "doc_id", "left")
     # A column of its own, so that a text is split once and not for every line.
     split = split.withColumn("all_lines", F.split("text", "\n"))
     all_lines = F.col("all_lines")
@@ -106,4 +109,4 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
         F.coalesce(F.array_join(F.transform("staying", lambda i: F.get(all_lines, i)), "\n"), F.lit("")))
     n_dropped = F.when(whole, 0).otherwise(F.size(all_lines) - F.coalesce(F.size("staying"), F.lit(0)))
     return split.select("doc_id", F.size(all_lines).cast("long").alias("n_lines"), n_dropped.cast("long").alias("n_dropped"),
-                        kept.alias("kept_text"), *carry)
+                        kept.alias("kept_text"), *(["carried"] if carry else []))
