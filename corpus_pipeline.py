@@ -20,31 +20,47 @@ from kpiforge.session import checkpointed
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or aren't text of their language."""
+    """Drop documents that are too short, repeat themselves or aren't text of their language.
+
+    A null or empty text is too short; repeated rows are judged alike; an empty table stays empty.
+    """
     return keep_good_documents(docs, tokenizer_path(PIECE_MODEL))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop lines that three or more documents share, but for their last document."""
-    others = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
-    kept = drop_shared_lines(docs, carry=others).withColumnRenamed("kept_text", "text")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Drop lines that three or more documents share, but for their last document.
+
+    A null text becomes an empty one, and ``n_chars`` is counted anew. Repeated rows of one id count as one document and lose
+    the same lines; an empty table stays empty.
+    """
+    kept = drop_shared_lines(docs, carry=tuple(docs.columns))
+    fresh = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return kept.select(*[fresh.get(name, F.col("carried").getField(name)).alias(name) for name in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Documents without words have no duplicates and stay; so does an empty table. Ids are unique.
+    """
     groups = near_duplicate_groups(docs, words=5, percent=80)
-    return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold passages of the benchmark.
+
+    Null and empty texts hold none and stay; repeated rows stay or go together; an empty table stays empty.
+    """
     hits = benchmark_hits(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return docs.join(hits.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    return docs.join(hits.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Fill sequences of 2,048 tokens with the sources in proportion."""
+    """Fill sequences of 2,048 tokens with the sources in proportion.
+
+    A null or empty text is its end token alone; repeated rows are packed each on its own; an empty table gives no pieces.
+    """
     return pack_documents(docs, tokenizer_path(BYTE_RANKS))
 
 
