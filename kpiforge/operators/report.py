@@ -135,12 +135,12 @@ def number_rows(df: DataFrame, series_keys: list[str], order_col: str, name: str
 
 
 def multi_series_report(cube: DataFrame, channels: Sequence[str], bands: Sequence[str] | None,
-                        metrics: Sequence[str], start, end, grain: str) -> DataFrame:
+                        metrics: Sequence[str], start, end, grain: str, comparison: str | None = None) -> DataFrame:
     """The dashboard table for several channels and bands, in the order asked:
-    channels as listed, then bands as listed, then buckets ascending (``seq``)."""
-    rep = kpi_report(cube, channels, bands, metrics, start, end, grain)
-    rep = (rep.withColumn("_ch", position_in(channels, F.col("channel")))
-              .withColumn("_band", position_in(bands, F.col("price_band")) if bands
-                          else F.lit(0)))
-    return number_rows(rep, ["_ch", "_band"], "bucket").drop("_ch", "_band")
-
+    channels as listed, then bands as listed, then the prior period before the
+    current one, then buckets ascending (``seq``)."""
+    rep = kpi_report(cube, channels, bands, metrics, start, end, grain, comparison)
+    rep = rep.withColumns({"_ch": position_in(channels, F.col("channel")),
+                           "_band": position_in(bands, F.col("price_band")) if bands else F.lit(0),
+                           "_period": position_in(["prior", "current"], F.col("period"))})
+    return number_rows(rep, ["_ch", "_band", "_period"], "bucket").drop("_ch", "_band", "_period")

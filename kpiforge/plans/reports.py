@@ -25,18 +25,9 @@ from kpiforge.operators.kpi import kpi_by_grain
 from kpiforge.plans import common
 
 
-def _windows(start, end, comparison=None) -> dict:
-    """Report windows. ``comparison`` is a comparison name (the prior window
-    follows the same-number-of-days rule) or an explicit (start, end) pair."""
-    if comparison is None or isinstance(comparison, str):
-        return rep.windows_for(start, end, comparison)
-    return {"current": (as_date(start), as_date(end)),
-            "prior": (as_date(comparison[0]), as_date(comparison[1]))}
-
-
 def _windows_predicate(start, end, comparison=None):
     """Line predicate covering the current window and, if any, the prior one."""
-    return common.date_range(None, None, *_windows(start, end, comparison).values())
+    return common.date_range(None, None, *rep.windows_for(start, end, comparison).values())
 
 
 def _cube(spark, base_dir, channels, start, end, comparison=None):
@@ -86,7 +77,7 @@ def multi_series_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _compare(spark, base_dir, channel, start, end, comparison, metric, grain="day", bucket_name="day"):
     cube = _cube(spark, base_dir, [channel], start, end, comparison)
-    frame = rep.report_frame(cube, [channel], None, _windows(start, end, comparison), grain)
+    frame = rep.report_frame(cube, [channel], None, rep.windows_for(start, end, comparison), grain)
     return frame.select("period", F.col("bucket").alias(bucket_name), metric_column(metric).alias(metric))
 
 
@@ -115,10 +106,10 @@ def two_metric_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_monthly_vs_prior_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Company monthly net revenue and margin for Q1 2024 against Q1 2023."""
-    chans, start, end, prior = ["TOTAL"], "2024-01-01", "2024-03-31", ("2023-01-01", "2023-03-31")
+    """Company monthly net revenue and margin for Q1 2024 against as many days from 1 January 2023."""
+    chans, start, end, prior = ["TOTAL"], "2024-01-01", "2024-03-31", "prior_year"
     frame = rep.report_frame(_cube(spark, base_dir, chans, start, end, prior), chans, None,
-                             _windows(start, end, prior), "month")
+                             rep.windows_for(start, end, prior), "month")
     return frame.select("period", F.col("bucket").alias("month"), "net_revenue", "margin_pct")
 
 
@@ -143,17 +134,16 @@ def formatted_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _series_frame(spark, base_dir, channels, start, end, comparison, grain, bands=None):
-    windows = _windows(start, end, comparison)
+    windows = rep.windows_for(start, end, comparison)
     cube = _cube(spark, base_dir, channels, start, end, comparison)
     return rep.report_frame(cube, channels, bands, windows, grain), windows
 
 
 def long_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Named, ordered chart series of TOTAL and Kalomart monthly revenue and orders,
-    Q1 2024 against Q1 2023."""
+    Q1 2024 against as many days from 1 January 2023."""
     chans, metrics = ["TOTAL", "Kalomart"], ["net_revenue", "order_count"]
-    frame, _ = _series_frame(spark, base_dir, chans, "2024-01-01", "2024-03-31",
-                             ("2023-01-01", "2023-03-31"), "month")
+    frame, _ = _series_frame(spark, base_dir, chans, "2024-01-01", "2024-03-31", "prior_year", "month")
     return ser.long_series(frame, chans, metrics)
 
 
@@ -182,8 +172,7 @@ def diff_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _month_diffs(spark, base_dir, metrics):
     start, end = "2024-01-01", "2024-06-30"
-    frame, windows = _series_frame(spark, base_dir, ["Kalomart"], start, end,
-                                   ("2023-01-01", "2023-06-30"), "month")
+    frame, windows = _series_frame(spark, base_dir, ["Kalomart"], start, end, "prior_year", "month")
     starts = {k: v[0] for k, v in windows.items()}
     long = frame.select("channel", "period", "bucket", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), metric_column(m).cast("double").alias("value")) for m in metrics]))

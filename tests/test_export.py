@@ -1,12 +1,13 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kpiforge.functions.formatting import count_text, euro_text, percent_text, two_decimals
 from kpiforge.functions.periods import period_label
 from kpiforge.operators.report import multi_series_report
-from kpiforge.sources.export import write_single_csv
+from kpiforge.sources.export import write_csv_parts, write_single_csv
 
 
 def test_report_csv_bytes(edge_cube, tmp_path):
@@ -16,10 +17,10 @@ def test_report_csv_bytes(edge_cube, tmp_path):
                        period_label(F.col("bucket"), "day").alias("label"),
                        two_decimals(F.col("net_revenue")).alias("net_revenue"),
                        count_text(F.col("order_count")).alias("order_count"))
-    folder = write_single_csv(lines, str(tmp_path), "line_no")
-    files = glob.glob(os.path.join(folder, "*.csv"))
-    assert len(files) == 1
-    with open(files[0], encoding="utf-8") as f:
+    write_single_csv(lines.limit(1), str(tmp_path), "line_no")
+    path = write_single_csv(lines, str(tmp_path), "line_no")
+    assert {name for name in os.listdir(tmp_path) if name[0] != "."} == {"sales.csv", "report.csv"}
+    with open(path, encoding="utf-8") as f:
         text = f.read()
     assert text.splitlines() == [
         "channel,price_band,label,net_revenue,order_count",
@@ -27,8 +28,22 @@ def test_report_csv_bytes(edge_cube, tmp_path):
         "a-shop, 0- 5€,02/01/2019,20.00,1",
         "a-shop, 0- 5€,03/01/2019,75.00,1",
     ]
-    again = write_single_csv(lines, str(tmp_path), "line_no")
-    assert again != folder and os.path.exists(folder)
+
+
+def test_stopped_export_leaves_the_one_before(spark, tmp_path, monkeypatch):
+    old, new = (spark.createDataFrame([(1, text)], "line_no int, v string") for text in ("old", "new"))
+    path = write_single_csv(old, str(tmp_path), "line_no")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr("kpiforge.sources.export.publish_file", stop)
+        with pytest.raises(InterruptedError):
+            write_single_csv(new, str(tmp_path), "line_no")
+    assert [row.v for row in spark.read.csv(path, header=True).collect()] == ["old"]
+    write_single_csv(new, str(tmp_path), "line_no")
+    assert [row.v for row in spark.read.csv(path, header=True).collect()] == ["new"]
 
 
 def test_display_text(spark):
@@ -40,7 +55,7 @@ def test_display_text(spark):
 
 def test_large_export_keeps_order_across_part_files(spark, tmp_path):
     lines = spark.range(1, 2001).select(F.col("id").alias("line_no"), (F.col("id") * 3).cast("string").alias("v"))
-    folder = write_single_csv(lines.repartition(5), str(tmp_path), "line_no", single_file=False)
+    folder = write_csv_parts(lines.repartition(5), str(tmp_path), "line_no")
     values = []
     for part in sorted(glob.glob(os.path.join(folder, "part-*.csv"))):
         with open(part, encoding="utf-8") as f:

@@ -69,3 +69,13 @@ def test_multi_series_numbering_follows_request_order(edge_cube):
                    (3, "a-shop", " 0- 5€", "2019-01-02"), (4, "a-shop", " 0- 5€", "2019-01-03"),
                    (5, "TOTAL", " 5-20€", "2019-01-01"), (6, "TOTAL", " 0- 5€", "2019-01-01"),
                    (7, "TOTAL", " 0- 5€", "2019-01-02"), (8, "TOTAL", " 0- 5€", "2019-01-03")]
+
+
+def test_prior_rows_stand_before_current_ones(edge_cube):
+    rows = multi_series_report(edge_cube, ["a-mkt1", "a-shop"], [" 5-20€", " 0- 5€"], ["order_count"],
+                               "2019-01-01", "2019-01-02", "day", "prior_year").orderBy("seq").collect()
+    assert [(r.channel, r.price_band, r.period, r.bucket.isoformat()) for r in rows] == [
+        ("a-mkt1", " 0- 5€", "current", "2019-01-01"), ("a-shop", " 5-20€", "current", "2019-01-01"),
+        ("a-shop", " 0- 5€", "prior", "2018-01-01"), ("a-shop", " 0- 5€", "current", "2019-01-01"),
+        ("a-shop", " 0- 5€", "current", "2019-01-02")]
+    assert [r.seq for r in rows] == [1, 2, 3, 4, 5]
