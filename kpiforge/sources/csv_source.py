@@ -9,9 +9,12 @@ fact building as the Parquet extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiforge.session import broadcast_if_small, checkpointed
 from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, RAW_MEASURES, is_valid_line, parsed_sale_date,
                                       rejection_reason, typed_measure)
 
@@ -40,36 +43,102 @@ CSV_FORMAT = {"header": "true", "sep": ";", "encoding": "UTF-8", "quote": '"', "
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+# A quote that opens or closes a field, once doubled quotes are gone.
+_FIELD_QUOTE = '(?:^|(?<=;))"|"(?=;|$)'
+
+
+def _file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines as they stand in the files: each has its file, the start of its split there, and a number that rises in the split.
+
+    ``_odd`` is 1 where a line changes between inside and outside of quotes.
+    """
+    quotes = F.regexp_count(F.replace("value", F.lit('""'), F.lit("")), F.lit(_FIELD_QUOTE))
+    return spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_n"), (quotes % 2).alias("_odd"))
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Records of files in which fields hold line breaks.
+
+    Splits are counted first: the number of changes before a split tells whether it begins inside quotes, so that every
+    split is read by itself, also where its edge lies within a field. Only lines of records with line breaks are grouped.
+    """
+    splits = lines.groupBy("_file", "_split").agg(F.sum("_odd").alias("changes"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_split", F.coalesce(F.sum("changes").over(earlier), F.lit(0)).alias("_before"))
+    above = Window.partitionBy("_file", "_split").orderBy("_n").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (lines.join(splits, ["_file", "_split"])
+                   .withColumn("_changes", F.col("_before") + F.coalesce(F.sum("_odd").over(above), F.lit(0))))
+    whole = (F.col("_changes") % 2 == 0) & (F.col("_odd") == 0)
+    parts = F.array_sort(F.collect_list(F.struct("_split", "_n", "value")))
+    # A record begins at an even number of changes and goes on at the next one.
+    broken = (placed.where(~whole).groupBy("_file", "_header", F.floor(F.col("_changes") / 2)).agg(parts.alias("parts"))
+                    .select(F.array_join("parts.value", "\n").alias("value"), "_file", "_header",
+                            F.col("parts")[0]["_split"].alias("_split"), F.col("parts")[0]["_n"].alias("_n")))
+    return placed.where(whole).select(broken.columns).unionByName(broken)
+
+
 def _records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the files with typed extract-line columns, and the file each is from."""
-    raw = spark.read.options(**CSV_FORMAT).option("multiLine", "true").option("enforceSchema", "false").csv(path)
-    missing = [c for c in SOURCE_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
+    """All records of the files with typed extract-line columns, and each one's place: ``_file``, ``_split``, ``_n``.
+
+    Large files are read by many tasks. Nothing is shuffled but files with line breaks in fields.
+    """
+    lines = _file_lines(spark, path)
+    files = checkpointed(lines.groupBy("_file").agg(F.min_by("value", F.struct("_split", "_n")).alias("_header"),
+                                                    (F.max("_odd") == 1).alias("_broken")))
+    # One row for each layout of columns, and for each of these with and without line breaks in fields.
+    layouts = files.select("_header", "_broken").distinct().collect()
+    headers = {row["_header"]: next(csv.reader([row["_header"].rstrip("\r")], delimiter=";"), []) for row in layouts}
+    for names in headers.values():
+        missing = [c for c in SOURCE_COLUMNS if c not in names]
+        if missing:
+            raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
+    lines = lines.join(broadcast_if_small(files), "_file").where("value <> _header")
+    records = lines.where("NOT _broken").select("value", "_file", "_header", "_split", "_n")
+    if any(row["_broken"] for row in layouts):
+        records = records.unionByName(_rejoined(lines.where("_broken")))
+
+    width = max(map(len, headers.values()), default=len(SOURCE_COLUMNS))
+    text = F.regexp_replace("value", r"\r\z", "")
+    fields = F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)), CSV_FORMAT | {"header": "false"})
+    parsed = records.where(text != "").select("_file", "_header", "_split", "_n", fields.alias("fields"))
+
+    def field(source: str) -> Column:
+        """The field below the header ``source``, wherever a file has it."""
+        found = F.lit(None).cast("string")
+        for header, names in headers.items():
+            found = F.when(F.col("_header") == header, F.col(f"fields.c{names.index(source)}")).otherwise(found)
+        return F.nullif(found, F.lit(""))
+
     types = {f.name: f.dataType for f in EXTRACT_LINE_SCHEMA.fields}
-    fields = {dst: F.nullif(F.col(f"`{src}`"), F.lit("")) for src, dst in SOURCE_COLUMNS.items()}
-    return raw.select(*[(text if dst in _TEXT else F.trim(text).cast(types[dst])).alias(dst) for dst, text in fields.items()],
-                      F.col("_metadata.file_path").alias("_file"))
+    return parsed.select(*[(field(src) if dst in _TEXT else F.trim(field(src)).cast(types[dst])).alias(dst)
+                           for src, dst in SOURCE_COLUMNS.items()], "_file", "_split", "_n")
 
 
 def read_sales_csv(spark: SparkSession, path: str, extracted_at: str | None = None) -> DataFrame:
     """Read one or more ';'-separated sales files as extract lines.
 
     Each file is one extract: ``extract_id`` is a stable hash of its path and
-    ``line_no`` the data line's number in the file, from 1. Cells keep their
-    white space (a band label's leading space belongs to it). Files read
-    together must have the same header.
+    ``line_no`` the record's number in the file, from 1. Cells keep their
+    white space (a band label's leading space belongs to it). A field that
+    holds a quote, a ';' or a line break is in quotes. Files may differ in the
+    order of their columns.
     """
-    in_file = Window.partitionBy("_file").orderBy("_pos")
+    records = _records(spark, path)
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (records.groupBy("_file", "_split").agg(F.count("*").alias("size"))
+                     .select("_file", "_split", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_before")))
+    number = F.col("_before") + F.row_number().over(Window.partitionBy("_file", "_split").orderBy("_n"))
     when = F.to_timestamp(F.lit(extracted_at)) if extracted_at else F.current_timestamp()
-    return _records(spark, path).withColumn("_pos", F.monotonically_increasing_id()).select(
-        *SOURCE_COLUMNS.values(), F.xxhash64("_file").alias("extract_id"),
-        F.row_number().over(in_file).cast("int").alias("line_no"), when.alias("extracted_at"))
+    return records.join(splits, ["_file", "_split"]).select(
+        *SOURCE_COLUMNS.values(), F.xxhash64("_file").alias("extract_id"), number.cast("int").alias("line_no"),
+        when.alias("extracted_at"))
 
 
 def import_sales_csv(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
     """Typed daily sales of all valid records below ``path``; the others are written to ``quarantine_path`` with the
-    reason. Every record counts, equal ones too, so that no record needs a number and nothing is shuffled."""
+    reason. Every record counts, equal ones too, so that no record needs a number."""
     records = _records(spark, path)
     reason = rejection_reason(F.col("sale_date"), F.col("channel"))
     records.withColumn("reason", reason).where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
