@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.metrics import COUNTS, MEASURES
+from kpiforge.functions.metrics import CENTS, MEASURES, MONEY
 
 # Rows so far tell whether a window has any cube rows at all.
 _TOTALS = ["n_rows", *MEASURES]
@@ -14,11 +14,12 @@ _SERIES = ["channel", "price_band"]
 
 def running_cube(cube: DataFrame) -> DataFrame:
     """One row per channel, band and month, from the series' first month to the cube's last: ``so_far`` holds the running
-    totals on each of the month's days with cube rows, after an entry for day 0 with the totals of all earlier months."""
+    totals on each of the month's days with cube rows, after an entry for day 0 with the totals of all earlier months.
+    Money is in whole cents."""
     so_far = Window.partitionBy(*_SERIES).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = [F.count("*").over(so_far).alias("n_rows"),
-              *[F.sum(m).over(so_far).cast("bigint" if m in COUNTS else "decimal(28,2)").alias(m) for m in MEASURES]]
-    days = cube.select(*_SERIES, "sale_date", *totals)
+    whole = cube.select(*_SERIES, "sale_date", F.lit(1).alias("n_rows"),
+                        *[(F.col(m) * 100 if m in MONEY else F.col(m)).cast("bigint").alias(m) for m in MEASURES])
+    days = whole.select(*_SERIES, "sale_date", *[F.sum(m).over(so_far).alias(m) for m in _TOTALS])
     months = (days.groupBy(*_SERIES, F.trunc("sale_date", "month").alias("month"))
                   .agg(F.array_sort(F.collect_list(F.struct(F.dayofmonth("sale_date").alias("day"), *_TOTALS))).alias("days")))
     in_order = Window.partitionBy(*_SERIES).orderBy("month")
@@ -27,8 +28,7 @@ def running_cube(cube: DataFrame) -> DataFrame:
     held = months.withColumns({"earlier": F.lag(F.element_at("days", -1)).over(in_order), "until": until})
 
     def day_zero(entry: str) -> Column:
-        return F.struct(F.lit(0).alias("day"), *[F.coalesce(F.col(f"{entry}.{m}"), F.lit(0).cast(
-            "decimal(28,2)" if m in MEASURES and m not in COUNTS else "bigint")).alias(m) for m in _TOTALS])
+        return F.struct(F.lit(0).alias("day"), *[F.coalesce(f"{entry}.{m}", F.lit(0).cast("bigint")).alias(m) for m in _TOTALS])
 
     held = held.withColumn("latest", F.element_at("days", -1)).withColumns({
         "opening": day_zero("earlier"), "closing": day_zero("latest"),
@@ -53,4 +53,5 @@ def bucket_sums(buckets: DataFrame, running: DataFrame, last_day: Column, keys:
     entry = F.element_at(F.filter("so_far", lambda x: x["day"] <= day), -1)
     signed = looked_up.select(*keys, "edge.sign", entry.alias("entry"))
     sums = signed.groupBy(*keys).agg(*[F.sum(F.col("sign") * F.col(f"entry.{m}")).alias(m) for m in _TOTALS])
-    return sums.where("n_rows > 0").drop("n_rows")
+    euros = {m: (F.col(m).cast("decimal(20,0)") / 100).cast(CENTS) for m in MONEY}
+    return sums.where("n_rows > 0").drop("n_rows").withColumns(euros)
