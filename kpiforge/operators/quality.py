@@ -7,7 +7,7 @@ copies never inflate a count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import to_cents
@@ -162,3 +162,17 @@ def late_correction_impact(fact: DataFrame) -> DataFrame:
     return sums.select("channel", "month", c.alias("close_revenue"), f.alias("final_revenue"),
                        (f - c).cast("decimal(18,2)").alias("change"),
                        F.col("late_lines").cast("bigint").alias("late_lines"))
+
+
+def missing_days(sales: DataFrame, sender: str, latest: Column) -> DataFrame:
+    """Unbroken runs of days without any sale of a sender, after its first sale day and up to ``latest``.
+
+    ``still_silent`` tells runs that reach ``latest``.
+    """
+    days = sales.select(sender, "sale_date").distinct()
+    following = F.lead("sale_date").over(Window.partitionBy(sender).orderBy("sale_date"))
+    until = F.coalesce(F.date_sub(following, 1), latest)
+    runs = days.select(sender, F.date_add("sale_date", 1).alias("first_day"), until.alias("last_day"))
+    return runs.where("first_day <= last_day").select(
+        sender, "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).alias("days"),
+        (F.col("last_day") == latest).alias("still_silent"))

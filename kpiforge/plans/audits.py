@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.operators import quality as q
+from kpiforge.operators.cube import TOTAL
+from kpiforge.operators.names import nearest_names
 from kpiforge.plans import common
 from kpiforge.sources.extract import LINE_KEY, is_valid_line, typed_line_columns
 
@@ -62,3 +64,29 @@ def rollup_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change of monthly channel revenue through lines delivered after month close."""
     return q.late_correction_impact(common.fact(spark, base_dir))
+
+
+def suggest_channel_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unknown channel names in sales lines, groups and saved requests, with the known names that were probably meant."""
+    groups = common.groups(spark, base_dir)
+    asked = common.report_requests(spark, base_dir).select("request_id", F.explode(F.array_distinct("channels")).alias("name"))
+    used = {"sales": common.fact(spark, base_dir).select(F.col("channel").alias("name")),
+            "groups": groups.distinct().select(F.col("channel").alias("name")),
+            "requests": asked.select("name")}
+    master = common.channels(spark, base_dir).select(F.col("channel").alias("name"))
+    askable = master.union(groups.select("group_name")).union(spark.createDataFrame([(TOTAL,)], "name string"))
+    uses = known = None
+    for source, names in used.items():
+        names = names.where("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("uses"))
+        names = names.select(F.lit(source).alias("source"), "name", "uses")
+        valid = (askable if source == "requests" else master).distinct().select(F.lit(source).alias("source"), "name")
+        uses, known = (names, valid) if uses is None else (uses.union(names), known.union(valid))
+    known = known.where("name IS NOT NULL")
+    return nearest_names(uses.join(known, ["source", "name"], "left_anti"), known)
+
+
+def missing_sales_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of days for which a feed has sent no sales, from its first sale day to the latest one of all."""
+    fact = common.fact(spark, base_dir)
+    feeds = common.extracts(spark, base_dir).select("extract_id", "feed")
+    return q.missing_days(fact.join(feeds, "extract_id"), "feed", common.latest_sale_date(spark, base_dir))
