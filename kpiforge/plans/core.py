@@ -12,6 +12,7 @@ from kpiforge.operators.kpi import kpi_by_grain, kpi_by_price_band as band_kpis,
 from kpiforge.plans import common
 from kpiforge.session import checkpointed, new_run_dir
 from kpiforge.sources import extract as ex
+from kpiforge.sources.tables import table_path
 
 
 def ingest_daily_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,9 +110,9 @@ def period_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
 def resume_extract_load(spark: SparkSession, base_dir: str, batch_size: int = 2000) -> DataFrame:
     """Load extracts incrementally in delivery order into a fresh state folder
     and return the loaded fact (equal to a single full load)."""
-    from kpiforge.sources.incremental import ExtractLoader
+    from kpiforge.sources.incremental import ExtractLoader, LineFiles
     loader = ExtractLoader(spark, new_run_dir(spark, "incremental"))
-    loader.load(common.lines(spark, base_dir), common.extracts(spark, base_dir), batch_size)
+    loader.load(LineFiles(spark, table_path(base_dir, "daily_sales")), common.extracts(spark, base_dir), batch_size)
     return loader.fact()
 
 

@@ -21,13 +21,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiforge.session import checkpointed
-from kpiforge.sources.extract import FACT_COLUMNS, LINE_KEY, fact_from_lines, rejected_from_lines, write_fact
+from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, FACT_COLUMNS, LINE_KEY, fact_from_lines, rejected_from_lines,
+                                      write_fact)
+from kpiforge.sources.tables import conform
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("extract_id", T.LongType()),
@@ -36,6 +39,28 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+class LineFiles:
+    """Raw extract lines below a Parquet path, with the smallest and largest extract id of each file.
+
+    Files land in delivery order, so that a batch of extracts lies in few of them and the others need not be read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        raw = spark.read.parquet(path)
+        self.lines = conform(raw, EXTRACT_LINE_SCHEMA, path)
+        self.ranges = checkpointed(raw.groupBy(F.col("_metadata.file_path").alias("file"))
+                                      .agg(F.min("extract_id").alias("first_id"), F.max("extract_id").alias("last_id")))
+
+    def holding(self, planned: DataFrame) -> DataFrame:
+        """The lines of the files that can hold an extract of ``planned``, which is a batch's short list."""
+        inside = F.col("extract_id").between(F.col("first_id"), F.col("last_id"))
+        files = self.ranges.join(F.broadcast(planned.select("extract_id")), inside, "left_semi").select("file").collect()
+        if not files:
+            return self.lines.where(F.lit(False))
+        return conform(self.spark.read.parquet(*[unquote(row["file"]) for row in files]), EXTRACT_LINE_SCHEMA, "extract lines")
+
+
 class ExtractLoader:
     """Incremental extract loader with its state under ``state_dir``."""
 
@@ -96,15 +121,17 @@ class ExtractLoader:
         keys = self.fact().select(*LINE_KEY).unionByName(self.quarantine().select(*LINE_KEY))
         return keys.join(planned.where("loaded > 0"), "extract_id", "left_semi")
 
-    def load(self, lines: DataFrame, extracts: DataFrame, batch_size: int = 1000,
+    def load(self, lines: DataFrame | LineFiles, extracts: DataFrame, batch_size: int = 1000,
              max_batches: int | None = None,
              before_commit: Callable[[str], None] | None = None) -> int:
         """Load pending extracts batch by batch; return the number of batches
-        committed. ``max_batches`` stops early (to spread a load over runs);
+        committed. Given :class:`LineFiles`, a batch reads only the files that can
+        hold its extracts. ``max_batches`` stops early (to spread a load over runs);
         ``before_commit`` is called with the batch id after its data is written
         and before its commit record."""
         done = 0
-        deliveries = checkpointed(self.deliveries(lines, extracts))
+        indexed = isinstance(lines, LineFiles)
+        deliveries = checkpointed(self.deliveries(lines.lines if indexed else lines, extracts))
         while max_batches is None or done < max_batches:
             recorded = self.manifest().groupBy("extract_id").agg(F.max("n_lines").alias("loaded"))
             pending = (deliveries.join(recorded, "extract_id", "left")
@@ -116,7 +143,7 @@ class ExtractLoader:
             planned = self.spark.read.parquet(plan_path)
             if planned.limit(1).count() == 0:
                 break
-            part = lines.join(F.broadcast(planned), "extract_id", "left_semi")
+            part = (lines.holding(planned) if indexed else lines).join(F.broadcast(planned), "extract_id", "left_semi")
             if not planned.where("loaded > 0").isEmpty():
                 part = part.join(self._loaded_keys(planned), LINE_KEY, "left_anti")
             write_fact(fact_from_lines(part), f"{self.state_dir}/fact/attempt={batch}")

@@ -4,7 +4,7 @@ from kpiforge.operators.cube import build_cube, cube_sums
 from kpiforge.operators.cube_store import CubeStore
 from kpiforge.plans import common
 from kpiforge.sources.extract import fact_from_lines
-from kpiforge.sources.incremental import ExtractLoader
+from kpiforge.sources.incremental import ExtractLoader, LineFiles
 
 
 def rows(df):
@@ -74,3 +74,23 @@ def test_merge_equals_rebuild(spark, small_dir, tmp_path):
     assert rows(compact.current()) == rows(full)
     assert compact.current("2023-01-01", "2023-03-31").count() == \
         full.where("sale_date between '2023-01-01' and '2023-03-31'").count()
+
+
+def test_batches_read_only_files_with_their_extracts(spark, make_lines, tmp_path):
+    from tests.conftest import DELIVERED, line
+    folder = str(tmp_path / "landed files")
+    landed = [(1, 2), (3, 4), (5, 6), (2, 7)]  # the last file brings a line of an older extract, too
+    all_lines = [line("a-shop", "A", "2021-01-01", extract_id=i, line_no=n) for n, ids in enumerate(landed, 1) for i in ids]
+    for n, ids in enumerate(landed):
+        make_lines(all_lines[2 * n : 2 * n + 2]).coalesce(1).write.mode("append").parquet(folder)
+    files = LineFiles(spark, folder)
+
+    def read(*extracts):
+        return len(files.holding(spark.createDataFrame([(i,) for i in extracts], "extract_id long")).inputFiles())
+
+    assert files.ranges.count() == 4
+    assert [read(1), read(3, 4), read(1, 6), read(8)] == [1, 2, 3, 0]
+    extracts = spark.createDataFrame([(i, DELIVERED) for i in range(1, 8)], "extract_id long, delivered_at timestamp")
+    loader = ExtractLoader(spark, str(tmp_path / "state"))
+    assert loader.load(files, extracts, batch_size=3) == 3
+    assert rows(loader.fact()) == rows(fact_from_lines(make_lines(all_lines)))
