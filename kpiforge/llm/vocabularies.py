@@ -15,7 +15,6 @@ from functools import lru_cache
 import numpy as np
 import sentencepiece
 import tiktoken
-from tokenizers import Tokenizer
 
 from kpiforge.llm.words import span_hashes
 
@@ -68,6 +67,10 @@ class EncodedStretches:
     def sizes(self, rows: np.ndarray) -> np.ndarray:
         return self.at[rows + 1] - self.at[rows]
 
+    def last(self, rows: np.ndarray) -> np.ndarray:
+        """The last id of each row; no stretch may be without ids."""
+        return self.ids[self.at[rows + 1] - 1].astype(np.int64)
+
     def joined(self, rows: np.ndarray) -> np.ndarray:
         """The ids of the given rows, one after the other."""
         sizes = self.sizes(rows)
@@ -81,15 +84,6 @@ def _in_a_row(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((x for ids in lists for x in ids), np.uint32, int(sizes.sum())), sizes
 
 
-@lru_cache(maxsize=4)
-def library_stretches(path: str) -> EncodedStretches:
-    """Stretches encoded by the ``tokenizers`` library, once per worker process and file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    return EncodedStretches(
-        lambda texts: _in_a_row([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]))
-
-
 @lru_cache(maxsize=4)
 def rank_stretches(path: str) -> EncodedStretches:
     """Stretches encoded from a file of byte-level merge ranks; the end-of-text mark takes the id after the last."""

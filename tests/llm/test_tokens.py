@@ -1,6 +1,7 @@
 """Token ids, counts, packing and fertility against the tokenizer library."""
 
 from itertools import groupby
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,16 @@ from tokenizers import Tokenizer
 
 from kpiforge.llm.packing import pack_documents
 from kpiforge.llm.quality import Band, document_quality, keep_good_documents
+from kpiforge.llm.prefix_tokens import PrefixTokens
 from kpiforge.llm.token_counts import chars_within, prefix_token_counts, tokens_within
 from kpiforge.llm.vocabularies import byte_level_ids, tokenizer_path
 from kpiforge.llm.words import text_bytes, window_hashes
 from tests.llm.conftest import words
 
 ODD = ["a  b", "é é  é  x", "x <|endoftext|> y", "  a\n\n b\t c <| d", "it's a\n b", "   b c", "b ", " é"]
+# Made up for the tests: no white space, contractions, special tokens, and characters that change those before them.
+UNUSUAL = ["我们的中国人民大学很好" * 40, "we'll they're 'tis rock'n'roll '' 's", "x<|endoftext|>y <|startoftext|", "e\u0301te\u0301 o\u0323\u0301",
+           "2024-01-02T03:04 3.14e10", "\u00a0a\u3000b", "\n\n a'", "'", "word" * 900]
 
 
 def test_window_hashes_tell_runs_apart():
@@ -32,18 +37,33 @@ def test_byte_level_ids_equal_the_library(texts):
         assert ids[at[i] : at[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
-def test_prefix_counts(docs, texts):
+def test_prefix_counts(spark, docs, texts, no_docs):
     path = tokenizer_path("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    rows = prefix_token_counts(docs, path).withColumns({"fit": chars_within(20), "used": tokens_within(50)}).collect()
-    assert len(rows) == len(texts)
+    given = texts | {100 + i: text for i, text in enumerate(UNUSUAL + ODD)}
+    more = spark.createDataFrame([(100 + i, text) for i, text in enumerate(UNUSUAL + ODD)], "doc_id long, text string")
+    counts = prefix_token_counts(docs.select("doc_id", "text").union(more), path)
+    rows = counts.withColumns({"fit": chars_within(20), "used": tokens_within(50), "none": tokens_within(0)}).collect()
+    assert len(rows) == len(given)
     for row in rows:
-        text = texts[row.doc_id] or ""
-        assert (row.n_bytes, row.n_tokens) == (len(text.encode()), len(library.encode(text, add_special_tokens=False).ids))
-        for chars, tokens in list(zip(row.prefix_chars, row.prefix_tokens))[:60]:
-            assert tokens == len(library.encode(text[:chars], add_special_tokens=False).ids)
-        assert row.fit == max([c for c, t in zip(row.prefix_chars, row.prefix_tokens) if t <= 20], default=0)
-        assert row.used == max([t for c, t in zip(row.prefix_chars, row.prefix_tokens) if c <= 50], default=0)
+        text = given[row.doc_id] or ""
+        assert (row.n_bytes, row.n_chars) == (len(text.encode()), len(text)) and len(row.prefix_tokens) == len(text)
+        assert row.n_tokens == len(library.encode(text, add_special_tokens=False).ids)
+        for chars in {*range(1, min(len(text), 200) + 1), *range(max(1, len(text) - 3), len(text) + 1)}:
+            assert row.prefix_tokens[chars - 1] == len(library.encode(text[:chars], add_special_tokens=False).ids)
+        assert row.fit == max([i for i, n in enumerate(row.prefix_tokens, 1) if n <= 20], default=0)
+        assert (row.used, row.none) == ([0, *row.prefix_tokens][min(50, len(text))], 0)
+    assert prefix_token_counts(no_docs, path).count() == 0
+
+
+def test_prefixes_of_random_stretches():
+    path = tokenizer_path("word_bpe_49k.json")
+    library, counter = Tokenizer.from_file(path), PrefixTokens(path)
+    parts = [*"aaabehinorstlvdm''.,-12ABE\u00e9\u0301\u0323\u0130\u6211\u7684\uff0c\u1112\u1161\u11ab\u00a0\u200d", "<|endoftext|>", "<|", "the"]
+    random = Random(5)
+    for text in sorted("".join(random.choices(parts, k=random.randint(1, 9))) for _ in range(3000)):
+        encoded = library.encode_batch_fast([text[:i] for i in range(1, len(text) + 1)], add_special_tokens=False)
+        assert counter.counts(text) == [len(one.ids) for one in encoded], text
 
 
 @pytest.mark.parametrize("shares", [None, {"s0": 1.0, "s1": 3.0}])
