@@ -100,14 +100,15 @@ class Layout:
 
     def __init__(self) -> None:
         self.lines: list[str] = []
-        self.line, self.blank, self.spacing = "", False, 0
+        self.line: list[str] = []
+        self.blank, self.spacing = False, 0
 
     def text(self, text: str) -> None:
         words = _SPACE.sub(" ", text)
         if words.strip(" "):
             joined = (" " if (self.blank or words[0] == " ") and self.line else "") + words.strip(" ")
             self._open()
-            self.line += joined
+            self.line.append(joined)
             self.blank = words[-1] == " "
         elif words:
             self.blank = True
@@ -115,11 +116,11 @@ class Layout:
     def literal(self, text: str) -> None:
         for i, line in enumerate(text.split("\n")):
             if i:
-                self.lines.append(self.line)
-                self.line = ""
+                self._close()
             elif line:
                 self._open()
-            self.line += line
+            if line:
+                self.line.append(line)
 
     def _open(self) -> None:
         if not self.line:
@@ -127,18 +128,20 @@ class Layout:
                 self.lines.append("")
             self.spacing = 0
 
+    def _close(self) -> None:
+        self.lines.append("".join(self.line))
+        self.line = []
+
     def end_line(self, spacing: int = 1) -> None:
         if self.line:
-            self.lines.append(self.line)
-        self.line, self.blank, self.spacing = "", False, max(self.spacing, spacing)
+            self._close()
+        self.blank, self.spacing = False, max(self.spacing, spacing)
 
     def rows(self, lines: list[str], spacing: int) -> None:
         self.end_line(spacing)
         for line in lines:
             self._open()
-            self.line += line
-            self.lines.append(self.line)
-            self.line = ""
+            self.lines.append(line)
 
     def done(self) -> list[str]:
         self.end_line()
@@ -238,7 +241,7 @@ def visible_text(html: str) -> str:
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id, text`` for each row of ``pages(page_id, html)``; other columns are ignored.
 
-    A null or empty page has an empty text. Broken markup never fails: what can't be read as a tag is text.
+    A null or empty page has an empty text; repeated rows stay repeated, and the time for a page grows with its length. Broken markup never fails: what can't be read as a tag is text.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
 
