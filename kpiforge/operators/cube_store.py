@@ -1,22 +1,30 @@
-"""A stored cube that can be updated: an append-only change log of exact sums.
+"""A stored cube that can be updated: levelled runs of exact sums.
 
-Each write appends, for the cube keys it touches, their new exact
+Each write adds a run that holds, for the cube keys it touches, their new exact
 (six-decimal) sums together with a version number, partitioned by sale month.
 The current cube is, per key, the row with the highest version, rounded and
 with ratios. Because exact sums add up, new lines are merged by adding their
-sums to the stored sums of the keys they touch; nothing else is read or
-rewritten, and no file is ever removed. Readers filtering on ``sale_date``
-prune months.
+sums to the stored sums of the keys they touch; nothing else is read.
+
+As soon as ``fan`` runs of one level follow each other, their latest rows are
+written together as one run of the next level. A read therefore opens fewer
+than ``fan`` runs per level, however many merges there were, and each row is
+rewritten once per level. Runs that a larger one covers stay in place, so that
+readers and repeated merges keep what they need. Readers filtering on
+``sale_date`` prune months.
 """
 
 from __future__ import annotations
 
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import MEASURES
 from kpiforge.operators.cube import CUBE_KEY, cube_sums, finish_sums
-from kpiforge.sources.extract import read_by_month, write_by_month
+from kpiforge.sources.extract import between_days, write_by_month
 
 EXACT_TYPE = "decimal(38,6)"
 SUM_COLUMNS = ["channel", "is_group", "price_band", "sale_date", *MEASURES]
@@ -28,42 +36,93 @@ def _typed(sums: DataFrame) -> DataFrame:
                          for m in MEASURES])
 
 
+class Run(NamedTuple):
+    """Rows of the versions ``first``..``last``, in a folder of its own."""
+
+    first: int
+    last: int
+    level: int
+    folder: str
+
+
 class CubeStore:
-    """The change log at ``path``."""
+    """The runs below ``path``. Versions rise with time; only the latest may be written again."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fan: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def append(self, sums: DataFrame, version: int) -> None:
-        """Append new exact sums of some keys as ``version``."""
-        write_by_month(_typed(sums).withColumn("version", F.lit(version).cast("bigint")),
-                       self.path, mode="append")
+        self.fan = fan
+
+    def append(self, sums: DataFrame, version: int) -> Run:
+        """Store new exact sums of some keys as ``version``."""
+        run = self._write(_typed(sums).withColumn("version", F.lit(version).cast("bigint")), version, version, 0)
+        self._compact()
+        return run
+
+    def _write(self, rows: DataFrame, first: int, last: int, level: int) -> Run:
+        run = Run(first, last, level, f"run=v_{first}_{last}_{level}_{uuid.uuid4().hex}")
+        write_by_month(rows, f"{self.path}/{run.folder}")
+        return run
+
+    def _compact(self) -> None:
+        """Write full levels together, beginning with the lowest."""
+        while True:
+            runs = self.runs()
+            latest = [run for run in runs if run.level == runs[-1].level]
+            if len(latest) < self.fan:
+                return
+            self._write(self._latest(self._read(latest)), latest[0].first, latest[-1].last, latest[0].level + 1)
+
+    def _files(self, *below: str):
+        """The file system, and a path in the store."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.path, *below]))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        p = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
-
-    def _log(self, start=None, end=None) -> DataFrame:
-        return read_by_month(self.spark, self.path, start, end)
+        files, path = self._files()
+        return files.exists(path)
+
+    def runs(self, before: int | None = None) -> list[Run]:
+        """The fewest complete runs that hold all versions, or all below ``before``."""
+        files, path = self._files()
+        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        found = [Run(*map(int, name.split("_")[1:4]), name) for name in names if name.startswith("run=")]
+        chosen: list[Run] = []
+        for run in sorted(found, key=lambda run: (run.first, -run.last)):
+            if (before is None or run.last < before) and (not chosen or run.last > chosen[-1].last):
+                files, done = self._files(run.folder, "_SUCCESS")
+                if files.exists(done):
+                    chosen.append(run)
+        return chosen
+
+    def _read(self, runs: list[Run]) -> DataFrame:
+        """Rows of some runs with their ``version`` and ``sale_month``."""
+        measures = [f"{m} {'bigint' if m.endswith('_count') else EXACT_TYPE}" for m in MEASURES]
+        schema = ", ".join(["channel string, is_group boolean, price_band string, sale_date date", *measures,
+                            "version bigint, run string, sale_month string"])
+        folders = [f"{self.path}/{run.folder}" for run in runs]
+        if not folders:
+            return self.spark.createDataFrame([], schema).drop("run")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("run")
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        """The row with the highest version of every key."""
+        rest = [c for c in (*SUM_COLUMNS, "version") if c not in CUBE_KEY]
+        latest = rows.groupBy(*CUBE_KEY).agg(F.max_by(F.struct(*rest), F.col("version")).alias("s"))
+        return latest.select(*CUBE_KEY, "s.*").select(*SUM_COLUMNS, "version")
 
     def latest_day(self):
         """The latest sale day in the store (reads only the newest month)."""
-        log = self.spark.read.parquet(self.path)
-        newest = log.agg(F.max("sale_month")).first()[0]
-        return log.where(F.col("sale_month") == newest).agg(F.max("sale_date")).first()[0]
+        rows = self._read(self.runs())
+        newest = rows.agg(F.max("sale_month")).first()[0]
+        return rows.where(F.col("sale_month") == newest).agg(F.max("sale_date")).first()[0]
 
     def exact(self, start=None, end=None, before: int | None = None) -> DataFrame:
         """Current exact sums: the latest version of every key, optionally only
         of the days ``start``..``end`` (only those months are read), or only of
         versions below ``before``."""
-        log = self._log(start, end)
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        latest = (log.groupBy(*CUBE_KEY)
-                     .agg(F.max_by(F.struct(*[c for c in SUM_COLUMNS if c not in CUBE_KEY]),
-                                   F.col("version")).alias("s")))
-        return latest.select(*CUBE_KEY, "s.*").select(*SUM_COLUMNS)
+        return self._latest(between_days(self._read(self.runs(before)), start, end)).select(*SUM_COLUMNS)
 
     def current(self, start=None, end=None) -> DataFrame:
         """The current cube, optionally only of the days ``start``..``end``."""
@@ -71,8 +130,8 @@ class CubeStore:
 
     def compact_to(self, path: str) -> "CubeStore":
         """Write the current exact sums as version 0 of a new store at ``path``
-        and return it; readers then switch to the compact store. The old log is
-        left in place."""
+        and return it, for a copy without the earlier runs. This store is left in
+        place."""
         new = CubeStore(self.spark, path)
         new.append(self.exact(), 0)
         return new
@@ -93,5 +152,4 @@ class CubeStore:
         merged = (_typed(delta).unionByName(_typed(old_touched))
                   .groupBy("channel", "is_group", "price_band", "sale_date")
                   .agg(*[F.sum(m).alias(m) for m in MEASURES]))
-        self.append(merged, version)
-        return finish_sums(self._log().where(F.col("version") == version).select(*SUM_COLUMNS).distinct())
+        return finish_sums(self._read([self.append(merged, version)]).select(*SUM_COLUMNS))

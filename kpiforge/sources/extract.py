@@ -160,12 +160,16 @@ def read_by_month(spark: SparkSession, path: str, start=None, end=None) -> DataF
     The range is also stated on the ``sale_month`` partition column, so only
     the folders of the months in range are listed and read.
     """
-    df = spark.read.parquet(path)
-    if start is not None:
-        lo, hi = str(start)[:10], str(end)[:10]
-        df = df.where(F.col("sale_month").between(lo[:7], hi[:7])
-                      & F.col("sale_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-    return df.drop("sale_month")
+    return between_days(spark.read.parquet(path), start, end).drop("sale_month")
+
+
+def between_days(df: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows of ``start``..``end``, or all, of a table with ``sale_month`` and ``sale_date``."""
+    if start is None:
+        return df
+    lo, hi = str(start)[:10], str(end)[:10]
+    return df.where(F.col("sale_month").between(lo[:7], hi[:7])
+                    & F.col("sale_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
 
 
 def write_rejected(rejected: DataFrame, path: str, mode: str = "errorifexists") -> None:

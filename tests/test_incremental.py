@@ -56,6 +56,20 @@ def test_repeated_merge_changes_nothing(spark, make_lines, tmp_path):
     assert {float(r.net_revenue) for r in store.current().collect()} == {15.0}
 
 
+def test_reads_open_few_runs_after_many_merges(spark, make_lines, tmp_path):
+    from tests.conftest import line
+    groups = spark.createDataFrame([("G", "a-shop")], "group_name string, channel string")
+    lines = [line(("a-shop", "b-shop")[n % 2], "A", f"2021-0{1 + n % 3}-01", revenue=float(n), line_no=n) for n in range(1, 12)]
+    store = CubeStore(spark, str(tmp_path / "levels"), fan=3)
+    for n, one in enumerate(lines):
+        store.merge(fact_from_lines(make_lines([one])), groups, n)
+    assert [(run.first, run.last, run.level) for run in store.runs()] == [(0, 8, 2), (9, 9, 0), (10, 10, 0)]
+    assert rows(store.current()) == rows(build_cube(fact_from_lines(make_lines(lines)), groups))
+    assert [(run.first, run.last) for run in store.runs(before=8)] == [(0, 2), (3, 5), (6, 6), (7, 7)]
+    repeated = store.merge(fact_from_lines(make_lines(lines[-1:])), groups, 10)
+    assert repeated.count() > 0 and rows(store.current()) == rows(build_cube(fact_from_lines(make_lines(lines)), groups))
+
+
 def test_merge_equals_rebuild(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
     lines = common.lines(spark, small_dir)
