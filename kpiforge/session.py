@@ -45,15 +45,18 @@ def build_session(app_name: str = "kpiforge", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir``; when the session has none (a bare
-    local session), fall back to a folder under the warehouse directory and
-    register it as the checkpoint directory.
+    Read from ``spark.checkpoint.dir``. A local session without one uses a
+    folder under the warehouse directory and registers it as the checkpoint
+    directory; on a cluster that folder could be one machine's own, so that a
+    session without the setting is an error there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         sc_dir = spark.sparkContext.getCheckpointDir()
         if sc_dir:
             return sc_dir.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         path = warehouse.rstrip("/") + "/_kpiforge_checkpoints"
         spark.sparkContext.setCheckpointDir(path)
