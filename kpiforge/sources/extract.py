@@ -98,6 +98,10 @@ def fact_from_lines(lines: DataFrame, where: Column | None = None) -> DataFrame:
     converted once. ``where`` is an optional predicate over the line key,
     ``channel``, ``price_band``, ``sale_date`` (parsed) or ``extracted_at``,
     applied before the de-duplication shuffle, which it shrinks.
+
+    Lines are dealt out by band and day. Copies meet there, and so do all lines
+    of a cube row, whatever its channel or group, so that sums per band and day
+    need no further shuffle.
     """
     valid = (lines
              .where(is_valid_line(F.col("sale_date"), F.col("channel")))
@@ -106,7 +110,7 @@ def fact_from_lines(lines: DataFrame, where: Column | None = None) -> DataFrame:
                      *RAW_MEASURES, "extracted_at"))
     if where is not None:
         valid = valid.where(where)
-    return distinct_lines(valid).select(
+    return distinct_lines(valid.repartition("price_band", "sale_date")).select(
         "extract_id", "line_no", "channel", "price_band", "sale_date",
         *[typed_measure(m) for m in RAW_MEASURES], "extracted_at")
 
@@ -115,9 +119,9 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     """One row per (extract_id, line_no).
 
     Copies of a line are identical in every column, so a distinct over the
-    row keeps exactly one row per line. It runs as a hash aggregation with a
-    map-side partial step, so a line repeated many times is collapsed in each
-    task before anything is shuffled.
+    row keeps exactly one row per line. It runs as a hash aggregation, which
+    keeps the partitioning of ``rows`` where they are dealt out by some of their
+    columns.
     """
     return rows.distinct()
 

@@ -98,3 +98,11 @@ def test_restricted_cube_equals_full_cube_rows(spark, odd_dir):
     dated = common.cube(spark, odd_dir, common.date_range("2023-02-01", "2023-02-28"), names)
     assert rows(dated.where(F.col("channel").isin(names))) == \
         rows(full.where(F.col("sale_date").between("2023-02-01", "2023-02-28")))
+
+
+def test_lines_are_shuffled_once_for_the_whole_cube(make_lines, spark, capsys):
+    from tests.conftest import line
+    groups = spark.createDataFrame([("G", "a-shop")], "group_name string, channel string")
+    build_cube(fact_from_lines(make_lines([line("a-shop", "A", "2021-01-01")])), groups).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning(price_band") == 1 and "hashpartitioning(extract_id" not in plan
