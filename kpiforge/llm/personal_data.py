@@ -105,20 +105,19 @@ def loosened(spans: DataFrame) -> DataFrame:
     return spans.filter(F.col("exact") & F.col("kind").isin("email", "phone")).withColumns({"found": loose, "kind": kind})
 
 
-def accepted(candidates: DataFrame, examples: DataFrame, training_rows: int, false_alarm_cost: float, trees: int) -> DataFrame:
+def accepted(candidates: DataFrame, examples: DataFrame, false_alarm_cost: float, trees: int) -> DataFrame:
     """The candidates that trees fitted on ``examples`` accept, whose ``personal`` is the label.
 
-    Four fifths of at most ``training_rows`` examples, drawn by hash, fit the trees. The threshold is the one that on the
-    rest has the largest share of personal examples found, less ``false_alarm_cost`` times the share of others accepted.
-    Shares don't shift the threshold when some of the others are personal data too. With one label only there is nothing
-    to learn and nothing is accepted.
+    Four fifths of all examples, told apart by hash, fit the trees. The threshold is the one that on all the rest has the
+    largest share of personal examples found, less ``false_alarm_cost`` times the share of others accepted. Shares
+    don't shift the threshold when some of the others are personal data too. With one label only there is nothing to learn
+    and nothing is accepted.
     """
     assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
     draw = F.xxhash64("doc_id", "start", "kind")
-    sample = checkpointed(assembler.transform(examples.withColumns(_features()))
-                          .select(F.col("personal").cast("double").alias("label"), "features", draw.alias("draw"))
-                          .orderBy("draw").limit(training_rows))
-    fit, held_out = (sample.filter((F.pmod("draw", F.lit(5)) > 0) == fitted) for fitted in (True, False))
+    labelled = checkpointed(assembler.transform(examples.withColumns(_features()))
+                            .select(F.col("personal").cast("double").alias("label"), "features", draw.alias("draw")))
+    fit, held_out = (labelled.filter((F.pmod("draw", F.lit(5)) > 0) == fitted) for fitted in (True, False))
     if min(part.select("label").distinct().count() for part in (fit, held_out)) < 2:
         return candidates.filter(F.lit(False))
     model = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=16, seed=1, checkpointInterval=-1).fit(fit)
@@ -135,7 +134,7 @@ def accepted(candidates: DataFrame, examples: DataFrame, training_rows: int, fal
         score >= best["score"]).select(*candidates.columns)
 
 
-def personal_data(docs: DataFrame, training_rows: int = 20_000, false_alarm_cost: float = 3.0, trees: int = 8) -> DataFrame:
+def personal_data(docs: DataFrame, false_alarm_cost: float = 3.0, trees: int = 8) -> DataFrame:
     """Personal data of each document: ``doc_id, spans`` (an array of ``kind, start, end, exact``, in no order).
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Exact spans of different kinds may overlap; added ones
@@ -144,7 +143,7 @@ def personal_data(docs: DataFrame, training_rows: int = 20_000, false_alarm_cost
     spans = checkpointed(with_overlap(exact_and_proposed(docs)))
     proposed = spans.filter(F.col("kind").isin(list(GENERATORS)) & ~F.col("confirmed"))
     examples = loosened(spans).withColumn("personal", F.lit(True)).unionByName(proposed.withColumn("personal", F.lit(False)))
-    added = accepted(proposed, examples, training_rows, false_alarm_cost, trees)
+    added = accepted(proposed, examples, false_alarm_cost, trees)
     chosen = spans.filter("exact").select("doc_id", "kind", "start", "end", "exact").union(
         added.select("doc_id", "kind", "start", "end", "exact"))
     per_doc = chosen.groupBy("doc_id").agg(F.collect_set(F.struct("kind", "start", "end", "exact")).alias("spans"))
