@@ -53,5 +53,24 @@ def bucket_sums(buckets: DataFrame, running: DataFrame, last_day: Column, keys:
     entry = F.element_at(F.filter("so_far", lambda x: x["day"] <= day), -1)
     signed = looked_up.select(*keys, "edge.sign", entry.alias("entry"))
     sums = signed.groupBy(*keys).agg(*[F.sum(F.col("sign") * F.col(f"entry.{m}")).alias(m) for m in _TOTALS])
+    return _in_euros(sums)
+
+
+def day_sums(windows: DataFrame, running: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums of each measure on each day from ``w_start`` to ``w_end`` with cube rows, as ``bucket``.
+
+    ``windows`` has ``channel``, ``band`` (null: all bands), ``keys``, and a row for each ``month`` of a window. A day is the
+    difference of two entries that follow each other, so that a month costs one look-up.
+    """
+    later = F.slice("so_far", F.lit(2), F.size("so_far") - 1)
+    earlier = F.slice("so_far", F.lit(1), F.size("so_far") - 1)
+    days = F.zip_with(later, earlier, lambda x, y: F.struct(F.date_add("month", x["day"] - 1).alias("bucket"),
+                                                            *[(x[m] - y[m]).alias(m) for m in _TOTALS]))
+    found = (windows.join(running, ["channel", "month"]).where(F.col("band").isNull() | (F.col("band") == F.col("price_band")))
+                    .select(*keys, F.explode(F.filter(days, lambda x: x["bucket"].between(F.col("w_start"), F.col("w_end")))).alias("on")))
+    return _in_euros(found.groupBy(*keys, F.col("on.bucket").alias("bucket")).agg(*[F.sum(f"on.{m}").alias(m) for m in _TOTALS]))
+
+
+def _in_euros(sums: DataFrame) -> DataFrame:
     euros = {m: (F.col(m).cast("decimal(20,0)") / 100).cast(CENTS) for m in MONEY}
     return sums.where("n_rows > 0").drop("n_rows").withColumns(euros)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators import requests as rq
 from kpiforge.operators.cube import CUBE_COLUMNS
+from kpiforge.session import checkpointed
 from kpiforge.sources.extract import read_by_month, write_by_month
 
 
@@ -30,11 +31,12 @@ class SavedAnswers:
         write_by_month(cube, f"{self._path(run)}/cube")
         stored = read_by_month(self.spark, f"{self._path(run)}/cube").select(*CUBE_COLUMNS)
         status = rq.request_status(requests, F.lit(stored.agg(F.max("sale_date")).first()[0]))
+        sums = checkpointed(rq.request_sums(requests, status, stored))
         counts = None
         for kind, answer in (("table", rq.answer_table_requests), ("series", rq.answer_series_requests),
                              ("board", rq.answer_board_requests)):
             path = f"{self._path(run)}/{kind}"
-            answer(requests, status, stored).write.parquet(path)
+            answer(requests, status, stored, sums=sums).write.parquet(path)
             written = self.spark.read.parquet(path).groupBy("request_id").agg(F.count("*").alias("answer_rows"))
             counts = written if counts is None else counts.unionByName(written)
         log = (requests.select("request_id", "kind").join(status, "request_id").join(counts, "request_id", "left")

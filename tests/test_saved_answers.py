@@ -1,10 +1,12 @@
 """Stored answers of saved requests, and values that later deliveries have changed."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from kpiforge.functions.periods import utc_moment
 from kpiforge.operators import requests as rq
-from kpiforge.operators.cube import build_cube
+from kpiforge.operators.cube import build_cube, cube_history
 from kpiforge.operators.saved_answers import SavedAnswers
 from kpiforge.plans import common, requests
 from kpiforge.sources.extract import fact_from_lines
@@ -46,3 +48,21 @@ def test_restated_values_equal_two_separate_answers(spark, odd_dir):
         asked.append(request.request_id)
     got = requests.restated_reports(spark, odd_dir).where(F.col("request_id").isin(asked))
     assert {tuple(row) for row in got.collect()} == expected and expected
+
+
+def test_refresh_looks_all_kinds_up_in_one_running_cube(spark, odd_dir, tmp_path, monkeypatch):
+    built, build = [], rq.running_cube
+    monkeypatch.setattr(rq, "running_cube", lambda cube: built.append(1) or build(cube))
+    requests.refresh_saved_reports(spark, odd_dir, str(tmp_path))
+    assert len(built) == 1
+
+
+def test_history_holds_only_states_that_a_request_can_see(spark, make_lines):
+    from tests.conftest import line
+    groups = spark.createDataFrame([("G", "b-shop")], "group_name string, channel string")
+    lines = [line("a-shop", None, f"2021-01-0{day}", line_no=10 * day + n, extracted_at=dt.datetime(2021, 1, 1 + n))
+             for day in (1, 2) for n in range(1, 6)]
+    since = spark.createDataFrame([(dt.date(2021, 1, 1), dt.datetime(2021, 1, 5))], "sale_date date, since timestamp")
+    states = cube_history(fact_from_lines(make_lines(lines)), groups, since).orderBy("order_count").collect()
+    assert [(s.valid_from, s.valid_to, s.order_count) for s in states] == [
+        (None, dt.datetime(2021, 1, 5), 3), (dt.datetime(2021, 1, 5), dt.datetime(2021, 1, 6), 4), (dt.datetime(2021, 1, 6), None, 5)]
