@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import MEASURES
-from kpiforge.operators.running_cube import bucket_sums, running_cube
+from kpiforge.operators.running_cube import bucket_sums, day_sums, running_cube
 
 
 def test_any_window_equals_the_sum_of_its_days(spark):
@@ -31,6 +31,15 @@ def test_any_window_equals_the_sum_of_its_days(spark):
         if inside:
             expected[i] = sum(inside)
     assert {i: int(row.net_revenue) for i, row in got.items()} == expected == {i: row.order_count for i, row in got.items()}
+    months = F.explode(F.sequence(F.trunc("first_day", "month"), F.trunc("final_day", "month"), F.expr("INTERVAL 1 MONTH")))
+    asked = buckets.select("id", "channel", "band", F.col("first_day").alias("w_start"), F.col("final_day").alias("w_end"), months.alias("month"))
+    by_day = {(row.id, row.bucket): int(row.net_revenue) for row in day_sums(asked, running_cube(cube), ["id"]).collect()}
+    on_days = {}
+    for i, channel, band, start, end in windows:
+        for c, b, day, v in rows:
+            if c == channel and band in (None, b) and start <= day <= end:
+                on_days[i, day] = on_days.get((i, day), 0) + v
+    assert by_day == on_days
 
 
 def test_empty_cube(spark):
