@@ -107,7 +107,7 @@ def period_to_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.select(F.inline(windows))
 
 
-def resume_extract_load(spark: SparkSession, base_dir: str, batch_size: int = 2000) -> DataFrame:
+def resume_extract_load(spark: SparkSession, base_dir: str, batch_size: int | None = None) -> DataFrame:
     """Load extracts incrementally in delivery order into a fresh state folder
     and return the loaded fact (equal to a single full load)."""
     from kpiforge.sources.incremental import ExtractLoader, LineFiles

@@ -1,7 +1,7 @@
 """Resumable, incremental loading of extracts into the fact.
 
 Extracts are loaded in delivery order (``delivered_at``, then ``extract_id``)
-in batches of whole extracts. Each batch goes through three durable steps in a
+in batches of whole extracts, which are as large as the load asks for unless a size is given. Each batch goes through three durable steps in a
 state folder:
 
 1. ``plans/<batch>``: the extract ids of the batch (written first);
@@ -32,6 +32,11 @@ from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, FACT_COLUMNS, LINE_KE
                                       write_fact)
 from kpiforge.sources.tables import conform
 
+# A load is cut into so many batches, so that the fixed cost of a batch doesn't add up however many extracts are pending;
+# a stop loses the work of one.
+BATCHES_PER_LOAD = 8
+LEAST_BATCH = 1000
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("extract_id", T.LongType()),
     T.StructField("batch", T.StringType()),
@@ -121,12 +126,13 @@ class ExtractLoader:
         keys = self.fact().select(*LINE_KEY).unionByName(self.quarantine().select(*LINE_KEY))
         return keys.join(planned.where("loaded > 0"), "extract_id", "left_semi")
 
-    def load(self, lines: DataFrame | LineFiles, extracts: DataFrame, batch_size: int = 1000,
+    def load(self, lines: DataFrame | LineFiles, extracts: DataFrame, batch_size: int | None = None,
              max_batches: int | None = None,
              before_commit: Callable[[str], None] | None = None) -> int:
         """Load pending extracts batch by batch; return the number of batches
         committed. Given :class:`LineFiles`, a batch reads only the files that can
-        hold its extracts. ``max_batches`` stops early (to spread a load over runs);
+        hold its extracts. ``batch_size`` is a number of extracts; without it a batch takes
+        an equal part of those pending at the start. ``max_batches`` stops early (to spread a load over runs);
         ``before_commit`` is called with the batch id after its data is written
         and before its commit record."""
         done = 0
@@ -136,6 +142,8 @@ class ExtractLoader:
             recorded = self.manifest().groupBy("extract_id").agg(F.max("n_lines").alias("loaded"))
             pending = (deliveries.join(recorded, "extract_id", "left")
                                  .withColumn("loaded", F.coalesce("loaded", F.lit(0))).where("n_lines > loaded"))
+            if batch_size is None:
+                batch_size = max(LEAST_BATCH, -(-pending.count() // BATCHES_PER_LOAD))
             batch = uuid.uuid4().hex
             plan_path = f"{self.state_dir}/plans/{batch}"
             (pending.orderBy("delivered_at", "extract_id").limit(batch_size)
@@ -143,7 +151,7 @@ class ExtractLoader:
             planned = self.spark.read.parquet(plan_path)
             if planned.limit(1).count() == 0:
                 break
-            part = (lines.holding(planned) if indexed else lines).join(F.broadcast(planned), "extract_id", "left_semi")
+            part = (lines.holding(planned) if indexed else lines).join(F.broadcast(planned.select("extract_id")), "extract_id", "left_semi")
             if not planned.where("loaded > 0").isEmpty():
                 part = part.join(self._loaded_keys(planned), LINE_KEY, "left_anti")
             write_fact(fact_from_lines(part), f"{self.state_dir}/fact/attempt={batch}")

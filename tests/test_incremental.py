@@ -108,3 +108,15 @@ def test_batches_read_only_files_with_their_extracts(spark, make_lines, tmp_path
     loader = ExtractLoader(spark, str(tmp_path / "state"))
     assert loader.load(files, extracts, batch_size=3) == 3
     assert rows(loader.fact()) == rows(fact_from_lines(make_lines(all_lines)))
+
+
+def test_batches_grow_with_the_load(spark, make_lines, tmp_path, monkeypatch):
+    from kpiforge.sources import incremental
+    from tests.conftest import DELIVERED, line
+    monkeypatch.setattr(incremental, "LEAST_BATCH", 1)
+    monkeypatch.setattr(incremental, "BATCHES_PER_LOAD", 2)
+    lines = make_lines([line("a-shop", "A", "2021-01-01", extract_id=i) for i in range(1, 6)])
+    extracts = spark.createDataFrame([(i, DELIVERED) for i in range(1, 6)], "extract_id long, delivered_at timestamp")
+    loader = ExtractLoader(spark, str(tmp_path / "grown"))
+    assert loader.load(lines, extracts) == 2
+    assert rows(loader.fact()) == rows(fact_from_lines(lines))
