@@ -2,14 +2,15 @@
 
 The source is a folder where extract files land, read in delivery order.
 Files may land in any order and any time after their delivery: a line counts
-once, by (extract_id, line_no), and none is ever too late. The state therefore
-keeps the key of every line seen; for long histories run the session with
-Spark's RocksDB state store, which holds it on disk.
+once, by (extract_id, line_no), and none is ever too late. The key of every
+line seen is therefore kept: by the fact in the streaming state (for long
+histories run the session with Spark's RocksDB state store, which holds it on
+disk), by the cube in a table beside it.
 
 Sinks are exactly-once: the Parquet file sink keeps a commit log next to its
-files, and the cube change log is written per micro-batch with the batch id
-as version, so a batch replayed after a restart rewrites identical rows under
-the same version.
+files, and each micro-batch is merged into the stored cube with the batch id as
+version, so a batch replayed after a restart merges the same lines into the same
+earlier versions.
 """
 
 from __future__ import annotations
@@ -20,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiforge.functions.metrics import sum_measures
-from kpiforge.operators.cube import cube_targets
 from kpiforge.operators.cube_store import CubeStore
 from kpiforge.operators.scorecard import month_to_date_scorecard
-from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, FACT_COLUMNS, LINE_KEY, rejection_reason,
-                                      sale_month, typed_line_columns)
+from kpiforge.session import new_run_dir
+from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, FACT_COLUMNS, LINE_KEY, fact_from_lines, is_valid_line,
+                                      rejection_reason, sale_month, typed_line_columns)
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -77,23 +77,27 @@ def start_cube_stream(spark: SparkSession, source_dir: str, groups: DataFrame, o
                       files_per_batch: int = 1, with_scorecard: bool = False) -> StreamingQuery:
     """Keep the cube current from streaming lines.
 
-    A streaming aggregation holds the exact sums of every cube key (no line is
-    ever too late: a line of any age updates its day); each micro-batch's
-    changed keys are appended to the cube change log at ``<out_dir>/cube``.
-    With ``with_scorecard`` the month-to-date scorecard is recomputed after
-    every batch from the current cube and stored as ``<out_dir>/scorecard/
-    batch=<id>``; the windows follow the latest sale day seen so far.
+    Each micro-batch is merged into the stored cube at ``<out_dir>/cube``: its new
+    lines are those whose keys no earlier batch has written to ``<out_dir>/keys``,
+    and their sums are added to the stored ones (no line is ever too late: a line of
+    any age updates its day). With ``with_scorecard`` the month-to-date scorecard is
+    recomputed after every batch from the current cube and stored as
+    ``<out_dir>/scorecard/batch=<id>``; the windows follow the latest sale day seen so far.
     """
-    lines = distinct_valid_lines(read_line_stream(spark, source_dir, files_per_batch))
-    sums = (cube_targets(lines, groups)
-            .groupBy("channel", "is_group", "price_band", "sale_date")
-            .agg(*sum_measures()))
+    stream = read_line_stream(spark, source_dir, files_per_batch)
     store = CubeStore(spark, f"{out_dir}/cube")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # Written once, and read back by the caller's session, which sizes partitions by the data.
+        staged = new_run_dir(spark, "stage")
+        batch.write.parquet(staged)
+        lines = (spark.read.schema(EXTRACT_LINE_SCHEMA).parquet(staged)
+                      .where(is_valid_line(F.col("sale_date"), F.col("channel"))))
+        if lines.isEmpty():
             return
-        store.append(batch, batch_id)
+        lines.select(*LINE_KEY).distinct().write.mode("append").parquet(f"{out_dir}/keys/batch={batch_id}")
+        seen = spark.read.parquet(f"{out_dir}/keys").where(F.col("batch") < batch_id)
+        store.merge(fact_from_lines(lines.join(seen, LINE_KEY, "left_anti")), groups, batch_id)
         if with_scorecard:
             day = store.latest_day()
             first = dt.date(day.year - 1, day.month, 1)
@@ -101,7 +105,7 @@ def start_cube_stream(spark: SparkSession, source_dir: str, groups: DataFrame, o
             (month_to_date_scorecard(cube, F.lit(day)).coalesce(1)
                 .write.mode("append").parquet(f"{out_dir}/scorecard/batch={batch_id}"))
 
-    return (sums.writeStream.outputMode("update")
+    return (stream.writeStream
                 .foreachBatch(write_batch)
                 .option("checkpointLocation", f"{out_dir}/_checkpoints/cube")
                 .start())
