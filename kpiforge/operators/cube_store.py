@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import MEASURES
 from kpiforge.operators.cube import CUBE_KEY, cube_sums, finish_sums
+from kpiforge.session import checkpointed
 from kpiforge.sources.extract import between_days, write_by_month
 
 EXACT_TYPE = "decimal(38,6)"
@@ -122,7 +123,10 @@ class CubeStore:
         """Current exact sums: the latest version of every key, optionally only
         of the days ``start``..``end`` (only those months are read), or only of
         versions below ``before``."""
-        return self._latest(between_days(self._read(self.runs(before)), start, end)).select(*SUM_COLUMNS)
+        runs = self.runs(before)
+        rows = between_days(self._read(runs), start, end)
+        # A run has each key once.
+        return (self._latest(rows) if len(runs) > 1 else rows).select(*SUM_COLUMNS)
 
     def current(self, start=None, end=None) -> DataFrame:
         """The current cube, optionally only of the days ``start``..``end``."""
@@ -143,13 +147,13 @@ class CubeStore:
         between the new lines' first and last sale day are read, and only earlier
         versions: a merge that stopped half-way is repeated with its version and
         writes the same rows again."""
-        delta = cube_sums(new_fact, groups)
-        touched = delta.select(*CUBE_KEY).distinct()
-        span = new_fact.agg(F.min("sale_date"), F.max("sale_date")).first()
+        delta = checkpointed(_typed(cube_sums(new_fact, groups)))
+        touched = delta.select(*CUBE_KEY)
+        span = delta.agg(F.min("sale_date"), F.max("sale_date")).first()
         old = self.exact(*(span if span[0] is not None else ()), before=version)
         cond = [old[k].eqNullSafe(touched[k]) for k in CUBE_KEY]
         old_touched = old.join(touched, cond, "left_semi")
-        merged = (_typed(delta).unionByName(_typed(old_touched))
+        merged = (delta.unionByName(_typed(old_touched))
                   .groupBy("channel", "is_group", "price_band", "sale_date")
                   .agg(*[F.sum(m).alias(m) for m in MEASURES]))
         return finish_sums(self._read([self.append(merged, version)]).select(*SUM_COLUMNS))
