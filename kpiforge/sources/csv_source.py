@@ -52,7 +52,7 @@ def _file_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``_odd`` is 1 where a line changes between inside and outside of quotes.
     """
-    quotes = F.regexp_count(F.replace("value", F.lit('""'), F.lit("")), F.lit(_FIELD_QUOTE))
+    quotes = F.when(F.contains("value", F.lit('"')), F.regexp_count(F.replace("value", F.lit('""'), F.lit("")), F.lit(_FIELD_QUOTE))).otherwise(0)
     return spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_n"), (quotes % 2).alias("_odd"))
@@ -100,15 +100,17 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         records = records.unionByName(_rejoined(lines.where("_broken")))
 
     width = max(map(len, headers.values()), default=len(SOURCE_COLUMNS))
-    text = F.regexp_replace("value", r"\r\z", "")
-    fields = F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)), CSV_FORMAT | {"header": "false"})
+    text = F.when(F.endswith("value", F.lit("\r")), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
+    quoted = F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)), CSV_FORMAT | {"header": "false"})
+    # Few records have quotes; the others are cut at each separator, which is much faster.
+    fields = F.when(F.contains(text, F.lit('"')), F.array(*[quoted[f"c{i}"] for i in range(width)])).otherwise(F.split(text, ";"))
     parsed = records.where(text != "").select("_file", "_header", "_split", "_n", fields.alias("fields"))
 
     def field(source: str) -> Column:
         """The field below the header ``source``, wherever a file has it."""
         found = F.lit(None).cast("string")
         for header, names in headers.items():
-            found = F.when(F.col("_header") == header, F.col(f"fields.c{names.index(source)}")).otherwise(found)
+            found = F.when(F.col("_header") == header, F.get("fields", names.index(source))).otherwise(found)
         return F.nullif(found, F.lit(""))
 
     types = {f.name: f.dataType for f in EXTRACT_LINE_SCHEMA.fields}
