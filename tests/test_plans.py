@@ -56,9 +56,9 @@ def test_cube_plan_shape(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("daily_sales.parquet") == 1
-    # three shuffles of the lines (de-duplication, cube, monthly rollup) and one
+    # two shuffles of the lines (de-duplication and cube, monthly rollup) and one
     # of the small membership table before it is broadcast
-    assert text.count("Exchange hashpartitioning") == 4
+    assert text.count("Exchange hashpartitioning") == 3
     assert "BroadcastHashJoin" in text and "BroadcastExchange" in text
     assert "SortAggregate" not in text
 
