@@ -97,14 +97,13 @@ def finish(sums: DataFrame, is_group) -> DataFrame:
     return with_ratios(rounded).select(*CUBE_COLUMNS)
 
 
-def cube_sums(fact: DataFrame, groups: DataFrame) -> DataFrame:
-    """Exact (unrounded) sums of every cube key, with ``is_group``.
+def micro_sums(fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """Exact sums of every cube key, with ``is_group`` and money in whole micro-euros.
 
     One aggregation over the fanned-out lines; map-side partial aggregation
-    collapses hot keys before the shuffle. Money is summed as whole
-    micro-euros and returned as exact ``decimal(38,6)``. Exact sums are
-    additive: the sums of a fact split in two parts add up to the sums of the
-    whole, which is what incremental merges rely on.
+    collapses hot keys before the shuffle. Exact sums are additive: the sums of a
+    fact split in two parts add up to the sums of the whole, which is what
+    incremental merges rely on.
     """
     micro = fact.select("channel", "price_band", "sale_date",
                         *[to_micro(F.col(m)).alias(m) if m in MONEY else F.col(m) for m in MEASURES])
@@ -112,8 +111,18 @@ def cube_sums(fact: DataFrame, groups: DataFrame) -> DataFrame:
             .groupBy("channel", "is_group", "price_band", "sale_date")
             .agg(*[F.sum(m).alias(m) for m in MEASURES]))
     return sums.select("channel", "is_group", "price_band", "sale_date",
-                       *[(from_micro(F.coalesce(F.col(m), F.lit(0))) if m in MONEY
-                          else F.coalesce(F.col(m), F.lit(0))).alias(m) for m in MEASURES])
+                       *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURES])
+
+
+def in_euros(sums: DataFrame) -> DataFrame:
+    """:func:`micro_sums` with money as exact ``decimal(38,6)``."""
+    return sums.select("channel", "is_group", "price_band", "sale_date",
+                       *[from_micro(F.col(m)).alias(m) if m in MONEY else F.col(m) for m in MEASURES])
+
+
+def cube_sums(fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """Exact (unrounded) sums of every cube key, with ``is_group``."""
+    return in_euros(micro_sums(fact, groups))
 
 
 def cube_history(fact: DataFrame, groups: DataFrame, since: DataFrame) -> DataFrame:

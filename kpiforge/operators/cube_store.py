@@ -1,12 +1,12 @@
 """A stored cube that can be updated: levelled runs of exact sums.
 
-Each write adds a run that holds, for the cube keys it touches, their new exact
-(six-decimal) sums together with a version number, partitioned by sale month.
-The current cube is, per key, the row with the highest version, rounded and
-with ratios. Because exact sums add up, new lines are merged by adding their
-sums to the stored sums of the keys they touch; nothing else is read.
+Each write adds a run that holds, for the cube keys it touches, the exact sums
+of the new lines (money in whole micro-euros) together with a version number,
+partitioned by sale month. Because exact sums add up, the current cube is the
+sum of all runs, rounded and with ratios, and new lines are merged without
+reading what is stored.
 
-As soon as ``fan`` runs of one level follow each other, their latest rows are
+As soon as ``fan`` runs of one level follow each other, their sums are
 written together as one run of the next level. A read therefore opens fewer
 than ``fan`` runs per level, however many merges there were, and each row is
 rewritten once per level. Runs that a larger one covers stay in place, so that
@@ -22,19 +22,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.functions.metrics import MEASURES
-from kpiforge.operators.cube import CUBE_KEY, cube_sums, finish_sums
-from kpiforge.session import checkpointed
+from kpiforge.functions.metrics import MEASURES, MONEY, to_micro
+from kpiforge.operators.cube import finish_sums, in_euros, micro_sums
 from kpiforge.sources.extract import between_days, write_by_month
 
-EXACT_TYPE = "decimal(38,6)"
-SUM_COLUMNS = ["channel", "is_group", "price_band", "sale_date", *MEASURES]
-
-
-def _typed(sums: DataFrame) -> DataFrame:
-    return sums.select("channel", "is_group", "price_band", "sale_date",
-                       *[F.col(m).cast("bigint" if m.endswith("_count") else EXACT_TYPE).alias(m)
-                         for m in MEASURES])
+KEY_COLUMNS = ["channel", "is_group", "price_band", "sale_date"]
 
 
 class Run(NamedTuple):
@@ -55,8 +47,12 @@ class CubeStore:
         self.fan = fan
 
     def append(self, sums: DataFrame, version: int) -> Run:
-        """Store new exact sums of some keys as ``version``."""
-        run = self._write(_typed(sums).withColumn("version", F.lit(version).cast("bigint")), version, version, 0)
+        """Add exact sums of some keys as ``version``."""
+        return self._append(sums.select(*KEY_COLUMNS, *[to_micro(F.col(m)).alias(m) if m in MONEY else F.col(m).cast("bigint").alias(m)
+                                                        for m in MEASURES]), version)
+
+    def _append(self, sums: DataFrame, version: int) -> Run:
+        run = self._write(sums.withColumn("version", F.lit(version).cast("bigint")), version, version, 0)
         self._compact()
         return run
 
@@ -72,7 +68,7 @@ class CubeStore:
             latest = [run for run in runs if run.level == runs[-1].level]
             if len(latest) < self.fan:
                 return
-            self._write(self._latest(self._read(latest)), latest[0].first, latest[-1].last, latest[0].level + 1)
+            self._write(self._summed(self._read(latest)), latest[0].first, latest[-1].last, latest[0].level + 1)
 
     def _files(self, *below: str):
         """The file system, and a path in the store."""
@@ -98,20 +94,17 @@ class CubeStore:
 
     def _read(self, runs: list[Run]) -> DataFrame:
         """Rows of some runs with their ``version`` and ``sale_month``."""
-        measures = [f"{m} {'bigint' if m.endswith('_count') else EXACT_TYPE}" for m in MEASURES]
-        schema = ", ".join(["channel string, is_group boolean, price_band string, sale_date date", *measures,
-                            "version bigint, run string, sale_month string"])
+        schema = ", ".join(["channel string, is_group boolean, price_band string, sale_date date",
+                            *[f"{m} bigint" for m in MEASURES], "version bigint, run string, sale_month string"])
         folders = [f"{self.path}/{run.folder}" for run in runs]
         if not folders:
             return self.spark.createDataFrame([], schema).drop("run")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("run")
 
     @staticmethod
-    def _latest(rows: DataFrame) -> DataFrame:
-        """The row with the highest version of every key."""
-        rest = [c for c in (*SUM_COLUMNS, "version") if c not in CUBE_KEY]
-        latest = rows.groupBy(*CUBE_KEY).agg(F.max_by(F.struct(*rest), F.col("version")).alias("s"))
-        return latest.select(*CUBE_KEY, "s.*").select(*SUM_COLUMNS, "version")
+    def _summed(rows: DataFrame) -> DataFrame:
+        """The sums of every key, with the latest version that touched it."""
+        return rows.groupBy(*KEY_COLUMNS).agg(*[F.sum(m).alias(m) for m in MEASURES], F.max("version").alias("version"))
 
     def latest_day(self):
         """The latest sale day in the store (reads only the newest month)."""
@@ -120,13 +113,13 @@ class CubeStore:
         return rows.where(F.col("sale_month") == newest).agg(F.max("sale_date")).first()[0]
 
     def exact(self, start=None, end=None, before: int | None = None) -> DataFrame:
-        """Current exact sums: the latest version of every key, optionally only
-        of the days ``start``..``end`` (only those months are read), or only of
-        versions below ``before``."""
+        """Current exact sums of every key, optionally only of the days
+        ``start``..``end`` (only those months are read), or only of versions below
+        ``before``."""
         runs = self.runs(before)
         rows = between_days(self._read(runs), start, end)
         # A run has each key once.
-        return (self._latest(rows) if len(runs) > 1 else rows).select(*SUM_COLUMNS)
+        return in_euros(self._summed(rows) if len(runs) > 1 else rows)
 
     def current(self, start=None, end=None) -> DataFrame:
         """The current cube, optionally only of the days ``start``..``end``."""
@@ -140,20 +133,16 @@ class CubeStore:
         new.append(self.exact(), 0)
         return new
 
+    def add(self, new_fact: DataFrame, groups: DataFrame, version: int) -> Run:
+        """Add the sums of new fact lines as ``version``. An addition that stopped
+        half-way is repeated with its version, and counts once."""
+        return self._append(micro_sums(new_fact, groups), version)
+
     def merge(self, new_fact: DataFrame, groups: DataFrame, version: int) -> DataFrame:
-        """Merge new fact lines: add their sums to the stored sums of the keys
-        they touch, insert keys new to the cube, append the result as
-        ``version`` and return the touched cube rows. Only the stored months
-        between the new lines' first and last sale day are read, and only earlier
-        versions: a merge that stopped half-way is repeated with its version and
-        writes the same rows again."""
-        delta = checkpointed(_typed(cube_sums(new_fact, groups)))
-        touched = delta.select(*CUBE_KEY)
-        span = delta.agg(F.min("sale_date"), F.max("sale_date")).first()
-        old = self.exact(*(span if span[0] is not None else ()), before=version)
-        cond = [old[k].eqNullSafe(touched[k]) for k in CUBE_KEY]
-        old_touched = old.join(touched, cond, "left_semi")
-        merged = (delta.unionByName(_typed(old_touched))
-                  .groupBy("channel", "is_group", "price_band", "sale_date")
-                  .agg(*[F.sum(m).alias(m) for m in MEASURES]))
-        return finish_sums(self._read([self.append(merged, version)]).select(*SUM_COLUMNS))
+        """:meth:`add` new fact lines and return the cube rows that they touch, as
+        they are now. Only the stored months between the new lines' first and last
+        sale day are read."""
+        run = self.add(new_fact, groups, version)
+        span = self._read([run]).agg(F.min("sale_date"), F.max("sale_date")).first()
+        rows = between_days(self._read([*self.runs(before=version), run]), *span)
+        return finish_sums(in_euros(self._summed(rows).where(F.col("version") == version)))

@@ -2,20 +2,18 @@
 
 The source is a folder where extract files land, read in delivery order.
 Files may land in any order and any time after their delivery: a line counts
-once, by (extract_id, line_no), and none is ever too late. The key of every
-line seen is therefore kept: by the fact in the streaming state (for long
-histories run the session with Spark's RocksDB state store, which holds it on
-disk), by the cube in a table beside it.
-
-Sinks are exactly-once: the Parquet file sink keeps a commit log next to its
-files, and each micro-batch is merged into the stored cube with the batch id as
-version, so a batch replayed after a restart merges the same lines into the same
-earlier versions.
+once, by (extract_id, line_no), and none is ever too late. The lines of every
+micro-batch are therefore kept in a table, in which later ones look up their keys.
+
+Results are exactly-once: each micro-batch writes folders of its own under its
+batch id. A batch replayed after a restart writes the same rows again, and
+readers take one complete folder for each batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kpiforge.operators.cube_store import CubeStore
 from kpiforge.operators.scorecard import month_to_date_scorecard
-from kpiforge.session import new_run_dir
 from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, FACT_COLUMNS, LINE_KEY, fact_from_lines, is_valid_line,
-                                      rejection_reason, sale_month, typed_line_columns)
+                                      rejected_from_lines, write_fact, write_rejected)
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,19 +32,36 @@ def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int
                  .parquet(source_dir))
 
 
-def distinct_valid_lines(stream: DataFrame) -> DataFrame:
-    """Valid lines of the stream, typed, each (extract_id, line_no) once."""
-    valid = stream.where(rejection_reason(F.col("sale_date"), F.col("channel")).isNull())
-    return (valid.select(*typed_line_columns(stream))
-                 .dropDuplicates(LINE_KEY))
+def finished_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """One complete folder ``batch=<id>_<attempt>`` below ``folder`` for each micro-batch."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root = path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in files.listStatus(root)] if files.exists(root) else []
+    return {int(at.getName().split("=")[1].split("_")[0]): at.toString() for at in found
+            if at.getName().startswith("batch=") and files.exists(path(at, "_SUCCESS"))}
+
+
+def _batch_folder(out_dir: str, name: str, batch_id: int) -> str:
+    return f"{out_dir}/{name}/batch={batch_id}_{uuid.uuid4().hex}"
 
 
-def distinct_rejected_lines(stream: DataFrame) -> DataFrame:
-    reason = rejection_reason(F.col("sale_date"), F.col("channel"))
-    return (stream.select("extract_id", "line_no", reason.alias("reason"), "channel",
-                          F.col("sale_date").alias("raw_sale_date"), "extracted_at")
-                  .where(F.col("reason").isNotNull())
-                  .dropDuplicates(LINE_KEY))
+def new_lines(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The lines of a micro-batch whose keys no earlier one has brought.
+
+    They are stored below ``<out_dir>/lines`` and read back by the caller's session, which sizes partitions by the data.
+    Of the earlier lines, only the keys within the batch's range of extracts are read.
+    """
+    staged = _batch_folder(out_dir, "lines", batch_id)
+    batch.write.parquet(staged)
+    lines = spark.read.schema(EXTRACT_LINE_SCHEMA).parquet(staged)
+    earlier = [folder for number, folder in finished_batches(spark, f"{out_dir}/lines").items() if number < batch_id]
+    if not earlier:
+        return lines
+    first, last = lines.agg(F.min("extract_id"), F.max("extract_id")).first()
+    seen = (spark.read.schema(EXTRACT_LINE_SCHEMA).parquet(*earlier)
+                 .where(F.col("extract_id").between(F.lit(first), F.lit(last))).select(*LINE_KEY))
+    return lines.join(seen, LINE_KEY, "left_anti")
 
 
 def start_fact_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -55,32 +69,39 @@ def start_fact_stream(spark: SparkSession, source_dir: str, out_dir: str,
     """Start ingestion: ``<out_dir>/fact`` (partitioned by sale month) and
     ``<out_dir>/quarantine``, with checkpoints under ``<out_dir>/_checkpoints``.
     Restarting with the same ``out_dir`` resumes where the last run stopped."""
-    lines = read_line_stream(spark, source_dir, files_per_batch)
-    fact = (distinct_valid_lines(lines).select(*FACT_COLUMNS)
-            .withColumn("sale_month", sale_month(F.col("sale_date"))))
-    q_fact = (fact.writeStream.format("parquet").outputMode("append")
-                  .partitionBy("sale_month")
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/fact")
-                  .start(f"{out_dir}/fact"))
-    q_rej = (distinct_rejected_lines(lines).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
-             .start(f"{out_dir}/quarantine"))
-    return [q_fact, q_rej]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = new_lines(spark, batch, out_dir, batch_id)
+        write_rejected(rejected_from_lines(lines), _batch_folder(out_dir, "quarantine", batch_id))
+        write_fact(fact_from_lines(lines), _batch_folder(out_dir, "fact", batch_id))
+
+    return [read_line_stream(spark, source_dir, files_per_batch).writeStream
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/fact")
+            .start()]
+
+
+def _read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.option("basePath", folder).parquet(*finished_batches(spark, folder).values()).drop("batch")
 
 
 def read_stream_fact(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The fact written by :func:`start_fact_stream` (committed files only)."""
-    return spark.read.parquet(f"{out_dir}/fact").select(*FACT_COLUMNS)
+    """The fact written by :func:`start_fact_stream` (complete micro-batches only)."""
+    return _read_batches(spark, f"{out_dir}/fact").select(*FACT_COLUMNS)
+
+
+def read_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that :func:`start_fact_stream` has set aside, with the reason."""
+    return _read_batches(spark, f"{out_dir}/quarantine")
 
 
 def start_cube_stream(spark: SparkSession, source_dir: str, groups: DataFrame, out_dir: str,
                       files_per_batch: int = 1, with_scorecard: bool = False) -> StreamingQuery:
     """Keep the cube current from streaming lines.
 
-    Each micro-batch is merged into the stored cube at ``<out_dir>/cube``: its new
-    lines are those whose keys no earlier batch has written to ``<out_dir>/keys``,
-    and their sums are added to the stored ones (no line is ever too late: a line of
-    any age updates its day). With ``with_scorecard`` the month-to-date scorecard is
+    The sums of each micro-batch's :func:`new_lines` are added to the stored cube at
+    ``<out_dir>/cube`` (no line is ever too late: a line of any age updates its day).
+    With ``with_scorecard`` the month-to-date scorecard is
     recomputed after every batch from the current cube and stored as
     ``<out_dir>/scorecard/batch=<id>``; the windows follow the latest sale day seen so far.
     """
@@ -88,16 +109,10 @@ def start_cube_stream(spark: SparkSession, source_dir: str, groups: DataFrame, o
     store = CubeStore(spark, f"{out_dir}/cube")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Written once, and read back by the caller's session, which sizes partitions by the data.
-        staged = new_run_dir(spark, "stage")
-        batch.write.parquet(staged)
-        lines = (spark.read.schema(EXTRACT_LINE_SCHEMA).parquet(staged)
-                      .where(is_valid_line(F.col("sale_date"), F.col("channel"))))
+        lines = new_lines(spark, batch, out_dir, batch_id).where(is_valid_line(F.col("sale_date"), F.col("channel")))
         if lines.isEmpty():
             return
-        lines.select(*LINE_KEY).distinct().write.mode("append").parquet(f"{out_dir}/keys/batch={batch_id}")
-        seen = spark.read.parquet(f"{out_dir}/keys").where(F.col("batch") < batch_id)
-        store.merge(fact_from_lines(lines.join(seen, LINE_KEY, "left_anti")), groups, batch_id)
+        store.add(fact_from_lines(lines), groups, batch_id)
         if with_scorecard:
             day = store.latest_day()
             first = dt.date(day.year - 1, day.month, 1)

@@ -56,6 +56,16 @@ def test_repeated_merge_changes_nothing(spark, make_lines, tmp_path):
     assert {float(r.net_revenue) for r in store.current().collect()} == {15.0}
 
 
+def test_additions_store_only_the_new_sums(spark, make_lines, tmp_path):
+    from tests.conftest import line
+    groups = spark.createDataFrame([("G", "b-shop")], "group_name string, channel string")
+    store = CubeStore(spark, str(tmp_path / "added"))
+    for n, revenue in enumerate((10.0, 5.0)):
+        store.add(fact_from_lines(make_lines([line("a-shop", None, "2021-01-01", revenue=revenue, line_no=n)])), groups, n)
+    assert [row.net_revenue for row in store._read(store.runs()[1:]).collect()] == [5_000_000]
+    assert [float(row.net_revenue) for row in store.current().collect()] == [15.0]
+
+
 def test_reads_open_few_runs_after_many_merges(spark, make_lines, tmp_path):
     from tests.conftest import line
     groups = spark.createDataFrame([("G", "a-shop")], "group_name string, channel string")
