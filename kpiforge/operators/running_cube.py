@@ -1,4 +1,4 @@
-"""The cube as running totals, so that any window is the difference of two look-ups, however long it is."""
+"""The cube as running totals over months, so that any window is the difference of two look-ups, however long it is."""
 
 from __future__ import annotations
 
@@ -13,62 +13,56 @@ _SERIES = ["channel", "price_band"]
 
 
 def running_cube(cube: DataFrame) -> DataFrame:
-    """One row per channel, band and month, from the series' first month to the cube's last: ``so_far`` holds the running
-    totals on each of the month's days with cube rows, after an entry for day 0 with the totals of all earlier months.
-    Money is in whole cents."""
-    so_far = Window.partitionBy(*_SERIES).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = cube.select(*_SERIES, "sale_date", F.lit(1).alias("n_rows"),
-                        *[(F.col(m) * 100 if m in MONEY else F.col(m)).cast("bigint").alias(m) for m in MEASURES])
-    days = whole.select(*_SERIES, "sale_date", *[F.sum(m).over(so_far).alias(m) for m in _TOTALS])
-    months = (days.groupBy(*_SERIES, F.trunc("sale_date", "month").alias("month"))
-                  .agg(F.array_sort(F.collect_list(F.struct(F.dayofmonth("sale_date").alias("day"), *_TOTALS))).alias("days")))
-    in_order = Window.partitionBy(*_SERIES).orderBy("month")
-    last_month = F.trunc(F.lit(cube.agg(F.max("sale_date")).first()[0]), "month")
-    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), last_month)
-    held = months.withColumns({"earlier": F.lag(F.element_at("days", -1)).over(in_order), "until": until})
+    """Cube rows dealt out by channel and month, where all look-ups find them: one shuffle serves single days and the
+    totals of months. Money is in whole cents."""
+    return cube.select(*_SERIES, F.trunc("sale_date", "month").alias("month"), "sale_date",
+                       *[(F.col(m) * 100 if m in MONEY else F.col(m)).cast("bigint").alias(m) for m in MEASURES]
+                       ).where("channel IS NOT NULL AND month IS NOT NULL").repartition("channel", "month").withColumn("n_rows", F.lit(1).cast("bigint"))
 
-    def day_zero(entry: str) -> Column:
-        return F.struct(F.lit(0).alias("day"), *[F.coalesce(f"{entry}.{m}", F.lit(0).cast("bigint")).alias(m) for m in _TOTALS])
 
-    held = held.withColumn("latest", F.element_at("days", -1)).withColumns({
-        "opening": day_zero("earlier"), "closing": day_zero("latest"),
-        "each": F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))})
-    return held.select(*_SERIES, F.col("each").alias("month"),
-                       F.when(F.col("each") == F.col("month"), F.concat(F.array("opening"), "days"))
-                        .otherwise(F.array("closing")).alias("so_far"))
+def _earlier_months(running: DataFrame, last_day: Column) -> DataFrame:
+    """The totals of all months before ``month``, for each series and month up to the one after ``last_day``."""
+    # With the sale day, this reads the same columns as the look-ups of days, so that all share one shuffle.
+    months = running.groupBy(*_SERIES, "month").agg(F.max("sale_date").alias("latest"), *[F.sum(m).alias(m) for m in _TOTALS])
+    in_order = Window.partitionBy(*_SERIES).orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("month").over(in_order), F.add_months(F.trunc(last_day, "month"), 1))
+    held = months.select(*_SERIES, F.add_months(F.trunc("latest", "month"), 1).alias("since"), until.alias("until"),
+                         *[F.sum(m).over(so_far).alias(m) for m in _TOTALS])
+    return held.select(*_SERIES, F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"), *_TOTALS)
 
 
 def bucket_sums(buckets: DataFrame, running: DataFrame, last_day: Column, keys: list[str]) -> DataFrame:
     """Sums of each measure over the days ``first_day`` to ``final_day`` of each bucket, for buckets with cube rows.
 
-    ``buckets`` has ``channel``, ``band`` (null: all bands) and ``keys``. ``last_day`` is the cube's last one.
+    ``buckets`` has ``channel``, ``band`` (null: all bands) and ``keys``. ``last_day`` is the cube's last one. What was sold
+    before a day are the totals of the earlier months and, within a month, its days so far.
     """
-    edges = F.array(F.struct(F.lit(1).alias("sign"), F.least("final_day", last_day).alias("on_day")),
-                    F.struct(F.lit(-1).alias("sign"), F.least(F.date_sub("first_day", 1), last_day).alias("on_day")))
-    looked_up = (buckets.select("channel", "band", *[k for k in keys if k not in ("channel", "band")], F.explode(edges).alias("edge"))
-                        .withColumn("month", F.trunc("edge.on_day", "month"))
-                        .join(running, ["channel", "month"])
-                        .where(F.col("band").isNull() | (F.col("band") == F.col("price_band"))))
-    day = F.dayofmonth("edge.on_day")
-    entry = F.element_at(F.filter("so_far", lambda x: x["day"] <= day), -1)
-    signed = looked_up.select(*keys, "edge.sign", entry.alias("entry"))
-    sums = signed.groupBy(*keys).agg(*[F.sum(F.col("sign") * F.col(f"entry.{m}")).alias(m) for m in _TOTALS])
-    return _in_euros(sums)
+    after_last = F.date_add(last_day, 1)
+    edges = F.array(F.struct(F.lit(1).alias("sign"), F.least(F.date_add("final_day", 1), after_last).alias("before")),
+                    F.struct(F.lit(-1).alias("sign"), F.least("first_day", after_last).alias("before")))
+    edge = (buckets.select("channel", "band", *[k for k in keys if k not in ("channel", "band")], F.explode(edges).alias("edge"))
+                   .select("*", "edge.*").drop("edge").withColumn("month", F.trunc("before", "month")))
+    asked_band = F.col("band").isNull() | (F.col("band") == F.col("price_band"))
+    signed = [F.sum(F.col("sign") * F.col(m)).alias(m) for m in _TOTALS]
+    months = edge.join(_earlier_months(running, last_day), ["channel", "month"]).where(asked_band)
+    days = (edge.where(F.col("before") > F.col("month")).join(running, ["channel", "month"])
+                .where(asked_band & (F.col("sale_date") < F.col("before"))))
+    found = months.select(*keys, "sign", *_TOTALS).unionByName(days.select(*keys, "sign", *_TOTALS))
+    return _in_euros(found.groupBy(*keys).agg(*signed))
 
 
 def day_sums(windows: DataFrame, running: DataFrame, keys: list[str]) -> DataFrame:
     """Sums of each measure on each day from ``w_start`` to ``w_end`` with cube rows, as ``bucket``.
 
-    ``windows`` has ``channel``, ``band`` (null: all bands), ``keys``, and a row for each ``month`` of a window. A day is the
-    difference of two entries that follow each other, so that a month costs one look-up.
+    ``windows`` has ``channel``, ``band`` (null: all bands), ``keys``, and a row for each ``month`` of a window. The rows of
+    a day stay where the channel's month is, so that they are added up without another shuffle.
     """
-    later = F.slice("so_far", F.lit(2), F.size("so_far") - 1)
-    earlier = F.slice("so_far", F.lit(1), F.size("so_far") - 1)
-    days = F.zip_with(later, earlier, lambda x, y: F.struct(F.date_add("month", x["day"] - 1).alias("bucket"),
-                                                            *[(x[m] - y[m]).alias(m) for m in _TOTALS]))
-    found = (windows.join(running, ["channel", "month"]).where(F.col("band").isNull() | (F.col("band") == F.col("price_band")))
-                    .select(*keys, F.explode(F.filter(days, lambda x: x["bucket"].between(F.col("w_start"), F.col("w_end")))).alias("on")))
-    return _in_euros(found.groupBy(*keys, F.col("on.bucket").alias("bucket")).agg(*[F.sum(f"on.{m}").alias(m) for m in _TOTALS]))
+    found = (windows.join(running, ["channel", "month"])
+                    .where((F.col("band").isNull() | (F.col("band") == F.col("price_band")))
+                           & F.col("sale_date").between(F.col("w_start"), F.col("w_end"))))
+    by = [*keys, *[k for k in ("channel", "month") if k not in keys], F.col("sale_date").alias("bucket")]
+    return _in_euros(found.groupBy(*by).agg(*[F.sum(m).alias(m) for m in _TOTALS]).select(*keys, "bucket", *_TOTALS))
 
 
 def _in_euros(sums: DataFrame) -> DataFrame:
