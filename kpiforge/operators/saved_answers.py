@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kpiforge.operators import requests as rq
 from kpiforge.operators.cube import CUBE_COLUMNS
 from kpiforge.session import checkpointed
-from kpiforge.sources.extract import read_by_month, write_by_month
 
 
 class SavedAnswers:
@@ -28,8 +27,9 @@ class SavedAnswers:
         """Store ``cube``, answer all requests from the stored one, and return a row per request with the number of
         its answer rows."""
         run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        write_by_month(cube, f"{self._path(run)}/cube")
-        stored = read_by_month(self.spark, f"{self._path(run)}/cube").select(*CUBE_COLUMNS)
+        # Answers read all months, so that the cube is stored as it was computed, without a shuffle by month.
+        cube.select(*CUBE_COLUMNS).write.parquet(f"{self._path(run)}/cube")
+        stored = self.spark.read.parquet(f"{self._path(run)}/cube")
         status = rq.request_status(requests, F.lit(stored.agg(F.max("sale_date")).first()[0]))
         sums = checkpointed(rq.request_sums(requests, status, stored))
         counts = None
