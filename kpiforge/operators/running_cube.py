@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import CENTS, MEASURES, MONEY
+from kpiforge.session import broadcast_if_small
 
 # Rows so far tell whether a window has any cube rows at all.
 _TOTALS = ["n_rows", *MEASURES]
@@ -13,21 +14,26 @@ _SERIES = ["channel", "price_band"]
 
 
 def running_cube(cube: DataFrame) -> DataFrame:
-    """Cube rows dealt out by channel and month, where all look-ups find them: one shuffle serves single days and the
-    totals of months. Money is in whole cents."""
+    """Cube rows with their month and money in whole cents, as the look-ups read them."""
     return cube.select(*_SERIES, F.trunc("sale_date", "month").alias("month"), "sale_date",
-                       *[(F.col(m) * 100 if m in MONEY else F.col(m)).cast("bigint").alias(m) for m in MEASURES]
-                       ).where("channel IS NOT NULL AND month IS NOT NULL").repartition("channel", "month").withColumn("n_rows", F.lit(1).cast("bigint"))
+                       *[(F.col(m) * 100 if m in MONEY else F.col(m)).cast("bigint").alias(m) for m in MEASURES],
+                       F.lit(1).cast("bigint").alias("n_rows")).where("channel IS NOT NULL AND month IS NOT NULL")
+
+
+def days_of(asked: DataFrame, running: DataFrame) -> DataFrame:
+    """The days of each ``channel`` and ``month`` in ``asked``, dealt out by them; other days are not shuffled."""
+    months = asked.groupBy("channel").agg(F.collect_set("month").alias("months"))
+    return (running.join(broadcast_if_small(months), "channel").where(F.array_contains("months", F.col("month")))
+                   .drop("months").repartition("channel", "month"))
 
 
 def _earlier_months(running: DataFrame, last_day: Column) -> DataFrame:
     """The totals of all months before ``month``, for each series and month up to the one after ``last_day``."""
-    # With the sale day, this reads the same columns as the look-ups of days, so that all share one shuffle.
-    months = running.groupBy(*_SERIES, "month").agg(F.max("sale_date").alias("latest"), *[F.sum(m).alias(m) for m in _TOTALS])
+    months = running.groupBy(*_SERIES, "month").agg(*[F.sum(m).alias(m) for m in _TOTALS])
     in_order = Window.partitionBy(*_SERIES).orderBy("month")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.lead("month").over(in_order), F.add_months(F.trunc(last_day, "month"), 1))
-    held = months.select(*_SERIES, F.add_months(F.trunc("latest", "month"), 1).alias("since"), until.alias("until"),
+    held = months.select(*_SERIES, F.add_months("month", 1).alias("since"), until.alias("until"),
                          *[F.sum(m).over(so_far).alias(m) for m in _TOTALS])
     return held.select(*_SERIES, F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"), *_TOTALS)
 
@@ -46,7 +52,8 @@ def bucket_sums(buckets: DataFrame, running: DataFrame, last_day: Column, keys:
     asked_band = F.col("band").isNull() | (F.col("band") == F.col("price_band"))
     signed = [F.sum(F.col("sign") * F.col(m)).alias(m) for m in _TOTALS]
     months = edge.join(_earlier_months(running, last_day), ["channel", "month"]).where(asked_band)
-    days = (edge.where(F.col("before") > F.col("month")).join(running, ["channel", "month"])
+    within = edge.where(F.col("before") > F.col("month"))
+    days = (within.join(days_of(within, running), ["channel", "month"])
                 .where(asked_band & (F.col("sale_date") < F.col("before"))))
     found = months.select(*keys, "sign", *_TOTALS).unionByName(days.select(*keys, "sign", *_TOTALS))
     return _in_euros(found.groupBy(*keys).agg(*signed))
@@ -58,7 +65,7 @@ def day_sums(windows: DataFrame, running: DataFrame, keys: list[str]) -> DataFra
     ``windows`` has ``channel``, ``band`` (null: all bands), ``keys``, and a row for each ``month`` of a window. The rows of
     a day stay where the channel's month is, so that they are added up without another shuffle.
     """
-    found = (windows.join(running, ["channel", "month"])
+    found = (windows.join(days_of(windows, running), ["channel", "month"])
                     .where((F.col("band").isNull() | (F.col("band") == F.col("price_band")))
                            & F.col("sale_date").between(F.col("w_start"), F.col("w_end"))))
     by = [*keys, *[k for k in ("channel", "month") if k not in keys], F.col("sale_date").alias("bucket")]

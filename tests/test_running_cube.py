@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from kpiforge.functions.metrics import MEASURES
-from kpiforge.operators.running_cube import bucket_sums, day_sums, running_cube
+from kpiforge.operators.running_cube import bucket_sums, day_sums, days_of, running_cube
 
 
 def test_any_window_equals_the_sum_of_its_days(spark):
@@ -42,6 +42,16 @@ def test_any_window_equals_the_sum_of_its_days(spark):
     assert by_day == on_days
 
 
+def test_only_days_of_asked_months_are_dealt_out(spark):
+    days = [(channel, "x", dt.date(2021, month, day), 1) for channel in "ab" for month in (1, 2, 3) for day in (1, 2)]
+    cube = spark.createDataFrame(days, "channel string, price_band string, sale_date date, v int").select(
+        "channel", "price_band", "sale_date",
+        *[F.col("v").cast("bigint" if m.endswith("count") else "decimal(18,2)").alias(m) for m in MEASURES])
+    asked = spark.createDataFrame([("a", dt.date(2021, 2, 1)), ("c", dt.date(2021, 1, 1))], "channel string, month date")
+    dealt = days_of(asked, running_cube(cube))
+    assert sorted((row.channel, row.sale_date) for row in dealt.collect()) == [("a", dt.date(2021, 2, 1)), ("a", dt.date(2021, 2, 2))]
+
+
 def test_empty_cube(spark):
     cube = spark.createDataFrame([], "channel string, price_band string, sale_date date, " + ", ".join(
         f"{m} {'bigint' if m.endswith('count') else 'decimal(18,2)'}" for m in MEASURES))
