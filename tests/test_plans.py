@@ -63,6 +63,17 @@ def test_cube_plan_shape(spark, small_dir):
     assert "SortAggregate" not in text
 
 
+def test_cube_by_month_keeps_months_together(spark, small_dir):
+    from pyspark.sql import functions as F
+    from kpiforge.operators.cube import cube_by_month
+    lines, groups = common.lines(spark, small_dir), common.groups(spark, small_dir)
+    cube = cube_by_month(lines, groups)
+    assert sorted(map(repr, cube.collect())) == sorted(map(repr, common.cube(spark, small_dir).collect()))
+    places = (cube.select("price_band", F.trunc("sale_date", "month").alias("month"), F.spark_partition_id().alias("place"))
+                  .groupBy("price_band", "month").agg(F.countDistinct("place").alias("n")))
+    assert places.agg(F.max("n")).first()[0] == 1
+
+
 def test_date_ranges_reach_the_scan(spark, small_dir):
     text = plan(reports.compare_prior_year(spark, small_dir))
     pushed = text.split("PushedFilters: ")[1].split("\n")[0]
