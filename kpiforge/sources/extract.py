@@ -46,7 +46,7 @@ FACT_COLUMNS = ["extract_id", "line_no", "channel", "price_band", "sale_date",
 MONEY_TYPE = "decimal(24,6)"
 
 # Accepted text form of sale_date: four-digit year, one- or two-digit month and day.
-SALE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+SALE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def read_extract_lines(spark: SparkSession, base_dir: str, name: str = "daily_sales") -> DataFrame:
@@ -56,7 +56,7 @@ def read_extract_lines(spark: SparkSession, base_dir: str, name: str = "daily_sa
 
 def parsed_sale_date(raw: Column) -> Column:
     """The calendar day named by ``raw``, or null when it is not valid ``yyyy-M-d``."""
-    return F.when(raw.rlike(SALE_DATE_PATTERN), F.try_to_date(raw, "yyyy-M-d"))
+    return F.when(raw.rlike(SALE_DATE_PATTERN), raw.try_cast("date"))
 
 
 def is_valid_line(raw_date: Column, channel: Column) -> Column:
@@ -153,6 +153,21 @@ def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
     write_by_month(fact, path, mode)
 
 
+# Lines of a month that are written as one file, at most about.
+LINES_PER_FILE = 8_000_000
+
+
+def write_fact_of(lines: DataFrame, path: str) -> None:
+    """Write the fact of ``lines`` as :func:`write_fact` does, with a single shuffle.
+
+    Copies meet in the place from which their month is written. Many lines are dealt out to several places for each
+    month, so that a large month is not one task.
+    """
+    slices = 1 + lines.count() // LINES_PER_FILE
+    deal = {"sale_month": sale_month(F.col("sale_date")), "slice": F.pmod(F.xxhash64(*LINE_KEY), F.lit(slices))}
+    dealt_fact(lines, deal).drop("slice").write.partitionBy("sale_month").parquet(path)
+
+
 def write_by_month(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table with a ``sale_date`` column partitioned by sale month.
 

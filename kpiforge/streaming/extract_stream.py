@@ -21,8 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kpiforge.operators.cube_store import CubeStore
 from kpiforge.operators.scorecard import month_to_date_scorecard
+from kpiforge.session import broadcast_if_small
 from kpiforge.sources.extract import (EXTRACT_LINE_SCHEMA, FACT_COLUMNS, LINE_KEY, fact_from_lines, is_valid_line,
-                                      rejected_from_lines, write_fact, write_rejected)
+                                      rejected_from_lines, write_fact_of, write_rejected)
+
+# What the fact is made of; calendar fields follow from the sale date.
+LINE_COLUMNS = [name for name in EXTRACT_LINE_SCHEMA.names if name not in ("year", "quarter", "month", "weekday")]
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -46,22 +50,33 @@ def _batch_folder(out_dir: str, name: str, batch_id: int) -> str:
     return f"{out_dir}/{name}/batch={batch_id}_{uuid.uuid4().hex}"
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def new_lines(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
     """The lines of a micro-batch whose keys no earlier one has brought.
 
     They are stored below ``<out_dir>/lines`` and read back by the caller's session, which sizes partitions by the data.
-    Of the earlier lines, only the keys within the batch's range of extracts are read.
+    Most extracts arrive once. The batch's extracts are therefore looked up first, among the earlier ones in their range,
+    and lines only for extracts that have come before.
     """
     staged = _batch_folder(out_dir, "lines", batch_id)
-    batch.write.parquet(staged)
-    lines = spark.read.schema(EXTRACT_LINE_SCHEMA).parquet(staged)
+    batch.select(*LINE_COLUMNS).write.parquet(staged)
+    lines = spark.read.schema(batch.select(*LINE_COLUMNS).schema).parquet(staged)
     earlier = [folder for number, folder in finished_batches(spark, f"{out_dir}/lines").items() if number < batch_id]
     if not earlier:
         return lines
     first, last = lines.agg(F.min("extract_id"), F.max("extract_id")).first()
     seen = (spark.read.schema(EXTRACT_LINE_SCHEMA).parquet(*earlier)
                  .where(F.col("extract_id").between(F.lit(first), F.lit(last))).select(*LINE_KEY))
-    return lines.join(seen, LINE_KEY, "left_anti")
+    again = _stored(lines.select("extract_id").distinct().join(seen.select("extract_id").distinct(), "extract_id", "left_semi"),
+                    _batch_folder(out_dir, "extracts_again", batch_id))
+    if again.isEmpty():
+        return lines
+    copies = _stored(seen.join(broadcast_if_small(again), "extract_id", "left_semi"), _batch_folder(out_dir, "lines_again", batch_id))
+    return lines.join(broadcast_if_small(copies), LINE_KEY, "left_anti")
 
 
 def start_fact_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -73,7 +88,7 @@ def start_fact_stream(spark: SparkSession, source_dir: str, out_dir: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = new_lines(spark, batch, out_dir, batch_id)
         write_rejected(rejected_from_lines(lines), _batch_folder(out_dir, "quarantine", batch_id))
-        write_fact(fact_from_lines(lines), _batch_folder(out_dir, "fact", batch_id))
+        write_fact_of(lines, _batch_folder(out_dir, "fact", batch_id))
 
     return [read_line_stream(spark, source_dir, files_per_batch).writeStream
             .foreachBatch(write_batch)

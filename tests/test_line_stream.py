@@ -28,3 +28,14 @@ def test_copies_are_looked_up_in_stored_lines(spark, make_lines, tmp_path):
     fact_from_lines(make_lines(landed[0])).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
         f"{out}/fact/batch=9_stopped/sale_month=2021-01")
     assert rows(st.read_stream_fact(spark, out)) == expected
+
+
+def test_lines_are_compared_only_for_extracts_that_came_before(spark, make_lines, tmp_path):
+    from tests.conftest import line
+    # Made-up lines; the last batch brings an extract again, with one more line.
+    batches = [[line("a-shop", "A", "2021-01-01", extract_id=1, line_no=n) for n in (1, 2)],
+               [line("a-shop", "A", "2021-01-02", extract_id=2, line_no=1)],
+               [line("a-shop", "A", "2021-01-01", extract_id=1, line_no=n) for n in (1, 3)]]
+    new = [st.new_lines(spark, make_lines(lines), str(tmp_path), number) for number, lines in enumerate(batches)]
+    assert [sorted((row.extract_id, row.line_no) for row in lines.collect()) for lines in new] == [[(1, 1), (1, 2)], [(2, 1)], [(1, 3)]]
+    assert "Join" not in new[1]._jdf.queryExecution().optimizedPlan().toString()
