import_sales_csv: cut each record once in a pass

Symptom: import_sales_csv spent most of its time cutting text records into fields, in the pass that sets records aside and again in the one that returns sales.
Evidence: The optimizer copied the cutting expression into every condition on date and channel, 13 copies in one plan. Over 3.3 million records the profiler showed 2,091 CPU seconds a GB, 88 s of tasks for the records set aside and 123 s for the result.
Fix: Records are cut before they are joined with the header of their file. The conditions need both sides of the join, so they use the fields as already cut.
Effect: at 1 GB of input CPU 2023 -> 1112 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 10.69 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 11489 -> 4741 s, shuffle 16.89 -> 16.89 GB, spill 2.01 -> 2.00 GB, read 64.50 -> 64.50 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2179 -> 1206 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 10.70 -> 10.70 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -73,8 +73,8 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     whole = (F.col("_changes") % 2 == 0) & (F.col("_odd") == 0)
     parts = F.array_sort(F.collect_list(F.struct("_split", "_n", "value")))
     # A record begins at an even number of changes and goes on at the next one.
-    broken = (placed.where(~whole).groupBy("_file", "_header", F.floor(F.col("_changes") / 2)).agg(parts.alias("parts"))
-                    .select(F.array_join("parts.value", "\n").alias("value"), "_file", "_header",
+    broken = (placed.where(~whole).groupBy("_file", F.floor(F.col("_changes") / 2)).agg(parts.alias("parts"))
+                    .select(F.array_join("parts.value", "\n").alias("value"), "_file",
                             F.col("parts")[0]["_split"].alias("_split"), F.col("parts")[0]["_n"].alias("_n")))
     return placed.where(whole).select(broken.columns).unionByName(broken)
 
@@ -94,17 +94,20 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         missing = [c for c in SOURCE_COLUMNS if c not in names]
         if missing:
             raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
-    lines = lines.join(broadcast_if_small(files), "_file").where("value <> _header")
-    records = lines.where("NOT _broken").select("value", "_file", "_header", "_split", "_n")
+    files = broadcast_if_small(files)
+    records = lines.select("value", "_file", "_split", "_n")
     if any(row["_broken"] for row in layouts):
-        records = records.unionByName(_rejoined(lines.where("_broken")))
+        headed = lines.join(files, "_file").where("value <> _header")
+        records = headed.where("NOT _broken").select(records.columns).unionByName(_rejoined(headed.where("_broken")))
 
     width = max(map(len, headers.values()), default=len(SOURCE_COLUMNS))
     text = F.when(F.endswith("value", F.lit("\r")), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
     quoted = F.from_csv(text, ", ".join(f"c{i} string" for i in range(width)), CSV_FORMAT | {"header": "false"})
     # Few records have quotes; the others are cut at each separator, which is much faster.
     fields = F.when(F.contains(text, F.lit('"')), F.array(*[quoted[f"c{i}"] for i in range(width)])).otherwise(F.split(text, ";"))
-    parsed = records.where(text != "").select("_file", "_header", "_split", "_n", fields.alias("fields"))
+    # Records are cut before they meet their header. Conditions on fields need both, so that they use the fields as cut here.
+    parsed = (records.where(text != "").withColumn("fields", fields)
+                     .join(files.select("_file", "_header"), "_file").where("value <> _header"))
 
     def field(source: str) -> Column:
         """The field below the header ``source``, wherever a file has it."""

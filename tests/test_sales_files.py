@@ -54,3 +54,21 @@ def test_missing_column_and_empty_file(spark, tmp_path):
     write(tmp_path / "short.csv", [], list(SOURCE_COLUMNS)[1:])
     with pytest.raises(ValueError, match="Kanal"):
         read_sales_csv(spark, str(tmp_path / "short.csv"))
+
+
+def test_records_are_cut_once(spark, tmp_path):
+    columns = list(SOURCE_COLUMNS)
+    # Made-up records: equal ones, one too short, one of blanks, a repeated header, and odd channels and dates.
+    rows = [("a-shop", "2021-1-2"), ("a-shop", "2021-1-2"), ("", "2021-01-02"), ("x;y", "2021-01-02"), ("b-shop", ""), ("b-shop", "2021-02-30")]
+    write(tmp_path / "a.csv", [{"Kanal": channel, "Datum": day, "RE1": " 1.5 "} for channel, day in rows], columns, "\r\n")
+    write(tmp_path / "b.csv", [{"Kanal": "c-shop", "Datum": "2021-03-01"}], columns[2:] + columns[:2])
+    with open(tmp_path / "b.csv", "a", encoding="utf-8") as out:
+        out.write(";".join(columns[2:] + columns[:2]) + "\n\n   \n2;1\n")
+    imported = import_sales_csv(spark, str(tmp_path / "*.csv"), str(tmp_path / "aside"))
+    assert sorted((row.channel, str(row.sale_date), str(row.profit_1)) for row in imported.collect()) == [
+        ("a-shop", "2021-01-02", "1.500000"), ("a-shop", "2021-01-02", "1.500000"), ("c-shop", "2021-03-01", "None")]
+    aside = spark.read.parquet(str(tmp_path / "aside")).collect()
+    assert sorted((str(row.channel), str(row.sale_date), row.reason) for row in aside) == [
+        ("None", "   ", "bad_date"), ("None", "2", "bad_date"), ("b-shop", "2021-02-30", "bad_date"), ("b-shop", "None", "bad_date"),
+        ("x;y", "2021-01-02", "bad_channel")]
+    assert imported._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
