@@ -106,10 +106,17 @@ class CubeStore:
         """The sums of every key, with the latest version that touched it."""
         return rows.groupBy(*KEY_COLUMNS).agg(*[F.sum(m).alias(m) for m in MEASURES], F.max("version").alias("version"))
 
+    def _months(self, run: Run) -> set[str]:
+        """The sale months of a run, told by its folders."""
+        files, path = self._files(run.folder)
+        names = [status.getPath().getName() for status in files.listStatus(path)]
+        return {name.split("=")[1] for name in names if name.startswith("sale_month=") and not name.endswith("__HIVE_DEFAULT_PARTITION__")}
+
     def latest_day(self):
         """The latest sale day in the store (reads only the newest month)."""
-        rows = self._read(self.runs())
-        newest = rows.agg(F.max("sale_month")).first()[0]
+        months = {run: self._months(run) for run in self.runs()}
+        newest = max(set().union(*months.values()), default=None)
+        rows = self._read([run for run, held in months.items() if newest in held])
         return rows.where(F.col("sale_month") == newest).agg(F.max("sale_date")).first()[0]
 
     def exact(self, start=None, end=None, before: int | None = None) -> DataFrame:

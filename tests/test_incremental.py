@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from kpiforge.functions.metrics import MEASURES
 from kpiforge.operators.cube import build_cube, cube_sums
 from kpiforge.operators.cube_store import CubeStore
 from kpiforge.plans import common
@@ -81,7 +83,6 @@ def test_reads_open_few_runs_after_many_merges(spark, make_lines, tmp_path):
 
 
 def test_merge_equals_rebuild(spark, small_dir, tmp_path):
-    from pyspark.sql import functions as F
     lines = common.lines(spark, small_dir)
     groups = common.groups(spark, small_dir)
     cut = F.to_timestamp(F.lit("2022-01-01 00:00:00"))
@@ -130,3 +131,18 @@ def test_batches_grow_with_the_load(spark, make_lines, tmp_path, monkeypatch):
     loader = ExtractLoader(spark, str(tmp_path / "grown"))
     assert loader.load(lines, extracts) == 2
     assert rows(loader.fact()) == rows(fact_from_lines(lines))
+
+
+def test_latest_day_opens_only_the_newest_month(spark, tmp_path, monkeypatch):
+    store = CubeStore(spark, str(tmp_path / "days"))
+    assert store.latest_day() is None
+    read, opened = CubeStore._read, []
+    monkeypatch.setattr(CubeStore, "_read", lambda self, runs: opened.append([run.first for run in runs]) or read(self, runs))
+    # Sums made up for the test, some without a day; the newest month came before the last run.
+    for version, days in enumerate((["2021-01-05", None], ["2021-02-03", "2021-02-09", "2020-12-31"], ["2021-02-07"], ["2021-01-31", None])):
+        sums = spark.createDataFrame([("a-shop", False, "A", day) for day in days], "channel string, is_group boolean, price_band string, day string")
+        store.append(sums.select("channel", "is_group", "price_band", F.col("day").cast("date").alias("sale_date"),
+                                 *[F.lit(1).cast("decimal(38,6)").alias(m) for m in MEASURES]), version)
+    opened.clear()
+    assert str(store.latest_day()) == "2021-02-09"
+    assert opened == [[1, 2]]
